@@ -26,31 +26,46 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], listwise: bool = Fals
 
     Pairwise (default): each cell uses the rows where both values are finite.
     Listwise: only rows finite in all columns take part. Null when fewer than
-    two rows qualify or a column is constant over them. Only the upper
-    triangle is aggregated; the lower one is its mirror image.
+    two rows qualify or a column is constant over them.
+
+    Each row is expanded inline into the upper-triangle pairs and aggregated
+    by pair: three moments per pair keep the aggregate inside generated code
+    (one very wide aggregate of hundreds of moments does not), and map-side
+    combining leaves one partial row per pair and task. The lower triangle is
+    the mirror image.
     """
     base = df.where(all_finite(cols)) if listwise else df
     vals = base.select(*[finite_or_null(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    aggs = []
-    pairs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            x, y = F.col(f"c{i}"), F.col(f"c{j}")
-            k = len(pairs)
-            aggs += [
-                F.regr_sxy(y, x).alias(f"xy{k}"),
-                F.regr_sxx(y, x).alias(f"xx{k}"),
-                F.regr_syy(y, x).alias(f"yy{k}"),
-            ]
-            pairs.append((i, j))
-    row = vals.agg(*aggs)
-    structs = []
-    for k, (i, j) in enumerate(pairs):
-        corr = _pearson(F.col(f"xy{k}"), F.col(f"xx{k}"), F.col(f"yy{k}"))
-        structs.append(F.struct(F.lit(cols[i]).alias("col_x"), F.lit(cols[j]).alias("col_y"), corr.alias("corr")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("col_x"), F.lit(cols[i]).alias("col_y"), corr.alias("corr")))
-    return row.select(F.inline(F.array(*structs)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    long = vals.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(cols[i]).alias("col_x"),
+                        F.lit(cols[j]).alias("col_y"),
+                        F.col(f"c{i}").alias("x"),
+                        F.col(f"c{j}").alias("y"),
+                    )
+                    for i, j in pairs
+                ]
+            )
+        )
+    )
+    upper = long.groupBy("col_x", "col_y").agg(
+        _pearson(F.regr_sxy("y", "x"), F.regr_sxx("y", "x"), F.regr_syy("y", "x")).alias("corr")
+    )
+    # Every (col_x, col_y) pair is present even with no rows: the aggregate
+    # above yields a row per pair only if some row exists, so pairs come from
+    # the column list instead.
+    names = df.sparkSession.createDataFrame(
+        [(cols[i], cols[j]) for i, j in pairs], "col_x string, col_y string"
+    )
+    upper = names.join(upper, ["col_x", "col_y"], "left")
+    lower = upper.where(F.col("col_x") != F.col("col_y")).select(
+        F.col("col_y").alias("col_x"), F.col("col_x").alias("col_y"), "corr"
+    )
+    return upper.unionByName(lower)
 
 
 def corr_with_target(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
