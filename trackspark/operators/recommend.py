@@ -66,16 +66,14 @@ def max_pair_repeats(candidates: DataFrame, cluster: str) -> int:
     return int(row["m"] or 0)
 
 
-def recommend_excluding_liked(
-    requests: DataFrame, candidates: DataFrame, n: int = 5, seed: int = 42, cluster: str = "cluster"
-) -> DataFrame:
-    """(request_id, cluster, rank, row_id, Title, Artist): up to n picks per request.
-
-    ``requests`` carries request_id, cluster and the liked Title and Artist;
-    ``candidates`` carries row_id, cluster, Title and Artist.
-    """
+def like_pool(candidates: DataFrame, n: int = 5, seed: int = 42, cluster: str = "cluster") -> DataFrame:
+    """The bounded per-segment pool liked-track requests draw from (n + m rows per segment)."""
     m = max_pair_repeats(candidates, cluster)
-    pool = hash_pool(candidates.select("row_id", cluster, "Title", "Artist"), cluster, n + m, seed)
+    return hash_pool(candidates.select("row_id", cluster, "Title", "Artist"), cluster, n + m, seed)
+
+
+def answer_like(requests: DataFrame, pool: DataFrame, n: int = 5, cluster: str = "cluster") -> DataFrame:
+    """(request_id, cluster, rank, row_id, Title, Artist) from a pool of :func:`like_pool`."""
     req = requests.select(
         "request_id", F.col(cluster).alias("_c"), F.col("Title").alias("_lt"), F.col("Artist").alias("_la")
     ).where(F.col("_c").isNotNull())
@@ -91,6 +89,38 @@ def recommend_excluding_liked(
     )
 
 
+def recommend_excluding_liked(
+    requests: DataFrame, candidates: DataFrame, n: int = 5, seed: int = 42, cluster: str = "cluster"
+) -> DataFrame:
+    """(request_id, cluster, rank, row_id, Title, Artist): up to n picks per request.
+
+    ``requests`` carries request_id, cluster and the liked Title and Artist;
+    ``candidates`` carries row_id, cluster, Title and Artist.
+    """
+    return answer_like(requests, like_pool(candidates, n, seed, cluster), n, cluster)
+
+
+def cluster_pool(
+    candidates: DataFrame, profiles: DataFrame, n: int = 5, seed: int = 43, cluster: str = "cluster",
+    prefix: str = "mean_",
+) -> DataFrame:
+    """Per segment: its seeded draw of up to n tracks with rank, joined to its profile."""
+    pool = hash_pool(candidates.select("row_id", cluster, "Title", "Artist"), cluster, n, seed)
+    pool = pool.withColumn("rank", F.col("_pos").cast("int")).drop("_pos")
+    feats = [c for c in profiles.columns if c != cluster]
+    prof = profiles.select(F.col(cluster), *[F.col(c).alias(prefix + c) for c in feats])
+    return pool.join(prof, cluster, "inner").select(
+        F.col(cluster).cast("int").alias(cluster), "rank", "row_id", "Title", "Artist", *[prefix + c for c in feats]
+    )
+
+
+def answer_cluster(requests: DataFrame, pool: DataFrame, cluster: str = "cluster") -> DataFrame:
+    """Every request gets its segment's pool rows (at most n per segment)."""
+    req = requests.select("request_id", F.col(cluster).cast("int").alias(cluster)).where(F.col(cluster).isNotNull())
+    rest = [c for c in pool.columns if c != cluster]
+    return req.join(pool, cluster, "inner").select("request_id", cluster, *rest)
+
+
 def recommend_from_cluster(
     requests: DataFrame,
     candidates: DataFrame,
@@ -106,14 +136,4 @@ def recommend_from_cluster(
     and the segment's profile. Pool and profiles are at most n and 1 rows per
     segment.
     """
-    pool = hash_pool(candidates.select("row_id", cluster, "Title", "Artist"), cluster, n, seed)
-    pool = pool.withColumn("rank", F.col("_pos").cast("int")).drop("_pos")
-    feats = [c for c in profiles.columns if c != cluster]
-    prof = profiles.select(F.col(cluster), *[F.col(c).alias(prefix + c) for c in feats])
-    req = requests.select("request_id", F.col(cluster)).where(F.col(cluster).isNotNull())
-    return (
-        req.join(pool, cluster, "inner")
-        .join(prof, cluster, "inner")
-        .select("request_id", F.col(cluster).cast("int").alias("cluster"), "rank", "row_id", "Title", "Artist",
-                *[prefix + c for c in feats])
-    )
+    return answer_cluster(requests, cluster_pool(candidates, profiles, n, seed, cluster, prefix), cluster)
