@@ -18,6 +18,10 @@ from trackspark.sources.catalog import catalog_view, read_catalog, with_row_id
 
 # ---------------------------------------------------------------------------
 # SQL helpers: the same cleaning rules, stated for DuckDB.
+#
+# NaN is tested as "not finite and not infinite" rather than with isnan():
+# Parquet min/max statistics leave NaN out, and DuckDB folds isnan() to false
+# from those statistics, which would miss real NaN values.
 
 
 def _clean_sql(col: str) -> str:
@@ -25,7 +29,7 @@ def _clean_sql(col: str) -> str:
 
 
 def _nan_null_sql(col: str) -> str:
-    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+    return f"CASE WHEN (NOT isfinite({col}) AND NOT isinf({col})) THEN NULL ELSE {col} END"
 
 
 _RAW_COLUMNS = [
@@ -42,7 +46,7 @@ _RAW_COLUMNS = [
 
 def _missing_sql(col: str, typ: str) -> str:
     if typ == "double":
-        return f'("{col}" IS NULL OR isnan("{col}"))'
+        return f'("{col}" IS NULL OR (NOT isfinite("{col}") AND NOT isinf("{col}")))'
     return f'("{col}" IS NULL)'
 
 
@@ -203,7 +207,7 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe_one_sql(name: str, expr: str) -> str:
-    v = f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
+    v = f"CASE WHEN (NOT isfinite({expr}) AND NOT isinf({expr})) THEN NULL ELSE {expr} END"
     return (
         f"SELECT '{name}' AS \"column\", count({v}) AS count, avg({v}) AS mean, "
         f"stddev_samp({v}) AS std, min({v}) AS min, "
@@ -346,7 +350,7 @@ KEY_DISTRIBUTION_SQL = (
     "SELECT Key, CASE WHEN Key >= 0 AND Key <= 11 AND Key = floor(Key) THEN "
     "['C','C#','D','D#','E','F','F#','G','G#','A','A#','B'][CAST(Key AS INTEGER) + 1] "
     "ELSE CAST(Key AS VARCHAR) END AS name, count(*) AS n FROM track_catalog "
-    "WHERE Key IS NOT NULL AND NOT isnan(Key) GROUP BY Key"
+    "WHERE Key IS NOT NULL AND NOT (NOT isfinite(Key) AND NOT isinf(Key)) GROUP BY Key"
 )
 
 
@@ -487,7 +491,7 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCATTER_POINTS_SQL = " UNION ALL ".join(
     f"SELECT '{x}|{y}' AS pair, row_index AS row_id, {x} AS x, {y} AS y FROM track_catalog "
-    f"WHERE {x} IS NOT NULL AND NOT isnan({x}) AND {y} IS NOT NULL AND NOT isnan({y})"
+    f"WHERE {x} IS NOT NULL AND NOT (NOT isfinite({x}) AND NOT isinf({x})) AND {y} IS NOT NULL AND NOT (NOT isfinite({y}) AND NOT isinf({y}))"
     for x, y in [("Views", "Stream"), ("Danceability", "Energy"), ("Loudness", "Energy")]
 )
 
