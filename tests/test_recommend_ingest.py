@@ -94,6 +94,19 @@ def test_dirty_csv_rules(spark):
     assert kept == [0, 1, 3, 4, 5, 6]
 
 
+def test_huge_quoted_field(spark):
+    from trackspark.sources.csv_exports import record_fields
+
+    # A description of two million characters with many doubled quotes.
+    body = 'word, "" ' * 200_000
+    text = f'1,"{body}",x,,"a""b",  "c,d",e'
+    df = spark.createDataFrame([(text,)], "text string")
+    got = df.select(record_fields("text").alias("f")).collect()[0]["f"]
+    assert len(got) == 7
+    assert got[1] == body.replace('""', '"')
+    assert got[2:] == ["x", "", 'a"b', "c,d", "e"]
+
+
 def _brute_force(table) -> list[tuple]:
     out = []
     for fname, g in table.groupby("file_name"):
