@@ -21,28 +21,46 @@ def test_exclude_liked_keeps_null_rows(spark):
     assert kept == [("", "a"), ("u", "a")]
 
 
-def test_like_recommendations_equal_brute_force(spark):
-    # Made-up catalogue: repeated (Title, Artist) pairs and null titles in two segments.
-    rows = [(i, i % 2, f"t{i % 7}" if i % 11 else None, f"a{i % 3}") for i in range(120)]
-    cands = spark.createDataFrame(rows, "row_id long, cluster int, Title string, Artist string")
-    reqs = spark.createDataFrame(
-        [(1, 0, "t0", "a0"), (2, 1, "t1", "a1"), (3, 0, None, "a0"), (4, None, "t2", "a2"), (5, 1, "zz", "a1")],
-        "request_id long, cluster int, Title string, Artist string",
-    )
-    got = {}
-    for r in recommend.recommend_excluding_liked(reqs, cands, 5, 42).collect():
-        got.setdefault(r["request_id"], []).append((r["rank"], r["row_id"]))
-    order = {r["row_id"]: r["_h"] for r in cands.select("row_id", F.xxhash64(F.lit(42), F.col("row_id")).alias("_h")).collect()}
-    for rid, cl, title, artist in reqs.collect():
+def like_brute_force(rows, reqs, order, n=5):
+    want = {}
+    for rid, cl, title, artist in reqs:
         if cl is None:
-            assert rid not in got
             continue
         pool = [
             rid2 for rid2, c, t, a in rows
             if c == cl and not (title is not None and t == title and a == artist)
         ]
-        want = sorted(pool, key=lambda x: (order[x], x))[:5]
-        assert [row for _, row in sorted(got[rid])] == want
+        want[rid] = sorted(pool, key=lambda x: (order[x], x))[:n]
+    return {k: v for k, v in want.items() if v}
+
+
+# Made-up catalogues. The first repeats (Title, Artist) pairs and has null
+# titles; in the second one track's copies fill about two thirds of segment 0.
+LIKE_CASES = {
+    "repeats": [(i, i % 2, f"t{i % 7}" if i % 11 else None, f"a{i % 3}") for i in range(120)],
+    "hot_pair": [
+        (i, i % 2, "hot" if i % 2 == 0 and i % 3 else (f"t{i % 5}" if i % 13 else None), "a0" if i % 2 == 0 and i % 3 else f"a{i % 3}")
+        for i in range(300)
+    ],
+}
+
+
+@pytest.mark.parametrize("case", sorted(LIKE_CASES))
+def test_like_recommendations_equal_brute_force(spark, case):
+    rows = LIKE_CASES[case]
+    cands = spark.createDataFrame(rows, "row_id long, cluster int, Title string, Artist string")
+    req_rows = [
+        (1, 0, "t0", "a0"), (2, 1, "t1", "a1"), (3, 0, None, "a0"), (4, None, "t2", "a2"), (5, 1, "zz", "a1"),
+        (6, 0, "hot", "a0"), (7, 1, "hot", "a0"), (8, 0, "t1", "a1"), (9, 0, "hot", "a0"),
+    ]
+    reqs = spark.createDataFrame(req_rows, "request_id long, cluster int, Title string, Artist string")
+    got = {}
+    for r in recommend.recommend_excluding_liked(reqs, cands, 5, 42).collect():
+        got.setdefault(r["request_id"], []).append((r["rank"], r["row_id"]))
+    order = {r["row_id"]: r["_h"] for r in cands.select("row_id", F.xxhash64(F.lit(42), F.col("row_id")).alias("_h")).collect()}
+    want = like_brute_force(rows, req_rows, order)
+    assert {k: [row for _, row in sorted(v)] for k, v in got.items()} == want
+    assert all(len(v) == 5 for v in want.values())
 
 
 def test_cluster_recommendations(spark):

@@ -1,5 +1,7 @@
 """Every job that states its result in SQL gives the same rows as that SQL run in DuckDB."""
 
+import os
+
 import pytest
 
 from tests.conftest import assert_same_rows
@@ -14,10 +16,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,job", CASES, ids=[job for _, job in CASES])
-def test_job_matches_sql(spark, small_dir, module, job):
-    df = getattr(module, job)(spark, small_dir)
-    assert_same_rows(df, getattr(module, job.upper() + "_SQL"), small_dir)
+def test_job_matches_sql(spark, data_root, folder, module, job):
+    data_dir = os.path.join(data_root, folder)
+    df = getattr(module, job)(spark, data_dir)
+    assert_same_rows(df, getattr(module, job.upper() + "_SQL"), data_dir)
 
 
 def test_partition_invariance(spark, small_dir):

@@ -2,12 +2,16 @@
 
 Picks are "uniformly random, seeded": candidates are ordered by a seeded hash
 of their row id, so the draw depends only on the seed and the data. Requests
-are never joined to whole segments. Each segment contributes a bounded pool
-of its first n + m candidates in hash order, where m is the largest number of
-catalogue rows sharing one (Title, Artist) pair in the segment: a request
-excludes at most m rows, so n always survive when the segment has them. The
-first n survivors in pool order are exactly the first n eligible candidates
-of the whole segment.
+are never joined to whole segments, and no pool grows with the data.
+
+A liked-track request wants the first n candidates of its segment, in hash
+order, whose (Title, Artist) differs from the liked pair. Each segment offers
+its first 2n candidates. A pair holding at most n of those 2n leaves at least
+n others, so requests for such pairs are answered exactly from them. Only a
+pair holding more than n of the 2n can be short, and a segment has at most one
+such "hot" pair; for it the segment offers a second pool: its first n
+candidates of any other pair. Pools are thus at most 3n rows per segment,
+however many copies of one track the catalogue holds.
 """
 
 from __future__ import annotations
@@ -54,22 +58,40 @@ def hash_pool(candidates: DataFrame, cluster: str, size: int, seed: int) -> Data
     )
 
 
-def max_pair_repeats(candidates: DataFrame, cluster: str) -> int:
-    """Largest number of candidate rows sharing a (segment, Title, Artist) triple."""
-    row = (
-        candidates.where(F.col("Title").isNotNull() & F.col("Artist").isNotNull())
+def hot_pairs(base: DataFrame, n: int, cluster: str) -> DataFrame:
+    """(segment, _ht, _ha): pairs holding more than n rows of a 2n-row base pool; one per segment at most."""
+    return (
+        base.where(F.col("Title").isNotNull() & F.col("Artist").isNotNull())
         .groupBy(cluster, "Title", "Artist")
         .agg(F.count(F.lit(1)).alias("_m"))
-        .agg(F.max("_m").alias("m"))
-        .collect()[0]
+        .where(F.col("_m") > n)
+        .select(cluster, F.col("Title").alias("_ht"), F.col("Artist").alias("_ha"))
     )
-    return int(row["m"] or 0)
 
 
 def like_pool(candidates: DataFrame, n: int = 5, seed: int = 42, cluster: str = "cluster") -> DataFrame:
-    """The bounded per-segment pool liked-track requests draw from (n + m rows per segment)."""
-    m = max_pair_repeats(candidates, cluster)
-    return hash_pool(candidates.select("row_id", cluster, "Title", "Artist"), cluster, n + m, seed)
+    """The bounded per-segment pool liked-track requests draw from (at most 3n rows per segment).
+
+    Columns: row_id, segment, Title, Artist, _pos, _kind (0 base, 1 hot-pair
+    fallback) and the segment's hot pair (_ht, _ha), null when it has none.
+    """
+    cands = candidates.select("row_id", cluster, "Title", "Artist")
+    base = hash_pool(cands, cluster, 2 * n, seed)
+    # At most one row per segment, so the hot table is model-sized (segments, not rows).
+    hot_rows = hot_pairs(base, n, cluster).collect()
+    base = base.withColumn("_kind", F.lit(0))
+    if not hot_rows:
+        null = F.lit(None).cast("string")
+        return base.withColumn("_ht", null).withColumn("_ha", null)
+    spark = candidates.sparkSession
+    hot = spark.createDataFrame(hot_rows, hot_pairs(base, n, cluster).schema)
+    fallback = cands.join(F.broadcast(hot), cluster, "inner").where(
+        ~same_track(F.col("Title"), F.col("Artist"), F.col("_ht"), F.col("_ha"))
+    )
+    fallback = hash_pool(fallback, cluster, n, seed).withColumn("_kind", F.lit(1))
+    base = base.join(F.broadcast(hot), cluster, "left")
+    cols = ["row_id", cluster, "Title", "Artist", "_pos", "_kind", "_ht", "_ha"]
+    return base.select(*cols).unionByName(fallback.select(*cols))
 
 
 def answer_like(requests: DataFrame, pool: DataFrame, n: int = 5, cluster: str = "cluster") -> DataFrame:
@@ -77,10 +99,12 @@ def answer_like(requests: DataFrame, pool: DataFrame, n: int = 5, cluster: str =
     req = requests.select(
         "request_id", F.col(cluster).alias("_c"), F.col("Title").alias("_lt"), F.col("Artist").alias("_la")
     ).where(F.col("_c").isNotNull())
-    joined = req.join(pool, req["_c"] == pool[cluster], "inner").where(
-        ~same_track(F.col("Title"), F.col("Artist"), F.col("_lt"), F.col("_la"))
-    )
-    # One window group per request, holding at most n + m pool rows.
+    hot_request = same_track(F.col("_lt"), F.col("_la"), F.col("_ht"), F.col("_ha"))
+    usable = F.when(
+        F.col("_kind") == 0, ~hot_request & ~same_track(F.col("Title"), F.col("Artist"), F.col("_lt"), F.col("_la"))
+    ).otherwise(hot_request)
+    joined = req.join(pool, req["_c"] == pool[cluster], "inner").where(usable)
+    # One window group per request, holding at most 3n pool rows.
     w = Window.partitionBy("request_id").orderBy("_pos")
     return (
         joined.withColumn("rank", F.row_number().over(w).cast("int"))
