@@ -58,50 +58,71 @@ def assign(df: DataFrame, cols: Sequence[str], centers: np.ndarray, label_col: s
 
 
 def _means(df: DataFrame, cols: Sequence[str], label_col: str, k: int, previous: np.ndarray):
-    """Per-cluster means, sizes and the within-cluster sum of squares around the old centers."""
+    """Per-cluster means and sizes, and the sum of squares around the ``previous`` centers.
+
+    One aggregate pass; the result is k rows.
+    """
     rows = (
-        df.groupBy(label_col)
-        .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)])
+        df.withColumn("_sq", _distance_to_label(cols, previous, label_col))
+        .groupBy(label_col)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("_sq").alias("_sse"),
+            *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)],
+        )
         .collect()
     )
     centers = previous.copy()
     sizes = np.zeros(k, dtype=np.int64)
+    sse = 0.0
     for r in rows:
         j = int(r[label_col])
         sizes[j] = int(r["_n"])
+        sse += float(r["_sse"] or 0.0)
         centers[j] = [float(r[f"_m{i}"]) for i in range(len(cols))]
-    return centers, sizes
+    return centers, sizes, sse
 
 
-def wcss(df: DataFrame, cols: Sequence[str], centers: np.ndarray, label_col: str) -> float:
-    """Sum over rows of the squared distance to the centroid of the row's label."""
+def _distance_to_label(cols: Sequence[str], centers: np.ndarray, label_col: str) -> Column:
+    """Squared distance from a row to the centroid of its label."""
     branches = None
     for j, c in enumerate(centers):
         d = squared_distance(cols, c)
         branches = F.when(F.col(label_col) == j, d) if branches is None else branches.when(F.col(label_col) == j, d)
-    value = df.agg(F.sum(branches).alias("w")).collect()[0]["w"]
+    return branches
+
+
+def wcss(df: DataFrame, cols: Sequence[str], centers: np.ndarray, label_col: str) -> float:
+    """Sum over rows of the squared distance to the centroid of the row's label."""
+    value = df.agg(F.sum(_distance_to_label(cols, centers, label_col)).alias("w")).collect()[0]["w"]
     return float(value or 0.0)
 
 
 def lloyd_fixed_point(
     df: DataFrame, cols: Sequence[str], centers: np.ndarray, max_iter: int = 100
-) -> tuple[np.ndarray, np.ndarray, int]:
+) -> tuple[np.ndarray, np.ndarray, int, float]:
     """Lloyd steps from ``centers`` until the centroids are the means of their members.
 
-    Returns (centers, sizes, steps). Each step is one aggregate pass; the
-    centroid table stays on the driver (k x d numbers).
+    Returns (centers, sizes, steps, wcss). Each step is one aggregate pass; the
+    centroid table stays on the driver (k x d numbers). The within-cluster sum
+    of squares around the final means comes from the last pass by the
+    parallel-axis identity sum |x - c|^2 = sum |x - m|^2 + n |m - c|^2, so it
+    needs no pass of its own.
     """
     k = len(centers)
     steps = 0
     sizes = np.zeros(k, dtype=np.int64)
+    total = 0.0
     for steps in range(1, max_iter + 1):
         labelled = assign(df, cols, centers, "_lbl")
-        new_centers, sizes = _means(labelled, cols, "_lbl", k, centers)
+        new_centers, sizes, sse = _means(labelled, cols, "_lbl", k, centers)
+        shift = ((new_centers - centers) ** 2).sum(1)
+        total = max(sse - float((sizes * shift).sum()), 0.0)
         moved = float(np.max(np.abs(new_centers - centers))) if k else 0.0
         centers = new_centers
         if moved <= 1e-12:
             break
-    return centers, sizes, steps
+    return centers, sizes, steps, total
 
 
 def _renumber(centers: np.ndarray, sizes: np.ndarray):
@@ -138,10 +159,9 @@ def fit_kmeans(
         k=k, seed=seed, maxIter=max_iter, tol=1e-9, initMode="k-means||", featuresCol="features"
     ).fit(points)
     centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-    centers, sizes, steps = lloyd_fixed_point(points, cols, centers)
+    centers, sizes, steps, total = lloyd_fixed_point(points, cols, centers)
     centers, sizes = _renumber(centers, sizes)
-    labelled = assign(points, cols, centers, "_lbl")
-    return KMeansResult(k, centers, sizes, wcss(labelled, cols, centers, "_lbl"), steps)
+    return KMeansResult(k, centers, sizes, total, steps)
 
 
 def one_cluster_wcss(points: DataFrame, cols: Sequence[str]) -> float:

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ ELBOW_KS = list(range(1, 11))
 SILHOUETTE_KS = list(range(2, 11))
 SEED = 42
 FIT_PARTITIONS = 8
+SWEEP_THREADS = 4
 
 
 @dataclass
@@ -101,14 +104,14 @@ def prepared_for(spark: SparkSession, data_dir: str) -> Prepared:
 
 def segment(spark: SparkSession, prepared: Prepared, out_dir: str, ks=ELBOW_KS, final_k: int = FINAL_K) -> Segmentation:
     """Fit the k-means sweep, label the rows with the final k and write the clustered table."""
-    points = clustering.prepare_points(prepared.scaled, Z15, FIT_PARTITIONS)
-    fits = {}
-    for k in ks:
-        if k >= 2:
-            fits[k] = clustering.fit_kmeans(points, Z15, k, SEED)
-    if final_k not in fits:
-        fits[final_k] = clustering.fit_kmeans(points, Z15, final_k, SEED)
+    points = clustering.prepare_points(prepared.scaled, Z15, FIT_PARTITIONS).persist(StorageLevel.MEMORY_AND_DISK)
+    wanted = sorted({k for k in ks if k >= 2} | {final_k})
+    # The fits are independent: submitting them from threads lets their small
+    # per-iteration jobs share the executors instead of running one at a time.
+    with ThreadPoolExecutor(max_workers=min(len(wanted), SWEEP_THREADS)) as pool:
+        fits = dict(zip(wanted, pool.map(lambda k: clustering.fit_kmeans(points, Z15, k, SEED), wanted)))
     k1 = clustering.one_cluster_wcss(points, Z15)
+    points.unpersist()
     final = fits[final_k]
     labels = clustering.assign(prepared.scaled, Z15, final.centers, LABEL_COL).select("row_id", LABEL_COL)
     paths = {
