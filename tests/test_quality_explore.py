@@ -83,6 +83,16 @@ def test_column_profile_first_row_and_grade(spark):
     assert rows["s"]["example"] == "x" * 20 + "..." and rows["s"]["grade"] == "Excelente"
 
 
+def test_column_profile_tied_first_rows_and_empty_table(spark):
+    tied = spark.createDataFrame([(3, "b"), (0, "a"), (0, "a"), (1, None)], "row_index long, s string")
+    r = quality.column_profile(tied, "row_index").collect()[0]
+    assert (r["example"], r["n_distinct"], r["n_null"]) == ("a", 2, 1)
+    empty = spark.createDataFrame([], "row_index long, s string")
+    r = quality.column_profile(empty, "row_index").collect()[0]
+    assert (r["column"], r["example"], r["n_distinct"], r["n_null"]) == ("s", "N/A", 0, 0)
+    assert r["completeness_pct"] is None
+
+
 def test_quality_summary(spark):
     df = spark.createDataFrame([(1.0, "a"), (None, "b")], "x double, s string")
     r = quality.quality_summary(df).collect()[0]

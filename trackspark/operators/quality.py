@@ -173,17 +173,24 @@ def column_profile(df: DataFrame, order_col: str, exclude: Sequence[str] = ()) -
     grade and a preview of the value in the first row (by ``order_col``)."""
     fields = _columns(df, list(exclude) + [order_col])
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    previews = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         present = F.when(~is_missing(c, f.dataType), c)
         aggs.append(F.countDistinct(present).alias(f"d{i}"))
         aggs.append(F.count_if(is_missing(c, f.dataType)).alias(f"m{i}"))
-        first = F.when(~is_missing(c, f.dataType), _example_text(c, f.dataType))
-        aggs.append(F.min_by(F.struct(first.alias("v")), F.col(order_col)).alias(f"e{i}"))
-    row = df.agg(*aggs)
+        previews.append(F.when(~is_missing(c, f.dataType), _example_text(c, f.dataType)).alias(f"v{i}"))
+    # The preview row is found apart from the counts: a string-valued min_by
+    # in the main aggregate would force a sort-based plan over the expanded
+    # rows. Only the rows tied on the smallest order value reach this min_by.
+    order = F.col(f"`{order_col}`")
+    first_key = df.select(F.min(order)).scalar()
+    head = df.where(order == first_key).agg(F.min_by(F.struct(*previews), order).alias("p"))
+    row = df.agg(*aggs).select("*", head.select("p").scalar().alias("_p"))
     structs = []
     for i, f in enumerate(fields):
-        pct = F.lit(100.0) - F.lit(100.0) * F.col(f"m{i}") / F.col("_rows")
+        # An empty table has no completeness: null rather than a division by zero.
+        pct = F.lit(100.0) - F.try_divide(F.lit(100.0) * F.col(f"m{i}"), F.col("_rows"))
         structs.append(
             F.struct(
                 F.lit(f.name).alias("column"),
@@ -192,7 +199,7 @@ def column_profile(df: DataFrame, order_col: str, exclude: Sequence[str] = ()) -
                 F.col(f"m{i}").cast("long").alias("n_null"),
                 pct.alias("completeness_pct"),
                 quality_grade(pct).alias("grade"),
-                preview_value(F.col(f"e{i}.v")).alias("example"),
+                preview_value(F.col(f"_p.v{i}")).alias("example"),
             )
         )
     return row.select(F.inline(F.array(*structs)))
