@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trackspark.operators import clustering, evaluation, extra_trees, pca
+from trackspark.operators import classifiers, clustering, evaluation, extra_trees, pca
 from trackspark.operators.features import FeatureSchemaError, check_feature_schema, standardize
 
 
@@ -141,3 +141,47 @@ def test_extra_trees_is_seeded(spark):
     b = extra_trees.fit_extra_trees(df.repartition(5), feats, "label", n_trees=5, seed=3, local_rows=50)
     for ta, tb in zip(a.trees, b.trees):
         assert all(np.array_equal(x, y) for x, y in zip(ta, tb))
+
+
+def test_extra_trees_importances_by_hand():
+    # Root splits feature 1: (4 of class 0, 4 of class 1) -> (4, 1) and (0, 3);
+    # the left child then splits feature 0 into pure (4, 0) and (0, 1).
+    tree = (
+        np.array([1, 0, -1, -1, -1], np.int32), np.zeros(5), np.array([1, 3, -1, -1, -1], np.int32),
+        np.array([2, 4, -1, -1, -1], np.int32),
+        np.array([[4, 4], [4, 1], [0, 3], [4, 0], [0, 1]], np.float64),
+    )
+    model = extra_trees.ExtraTreesModel(["a", "b", "c"], [0, 1], [tree, tree], {})
+
+    def n_gini(c):
+        n = sum(c)
+        return n - sum(x * x for x in c) / n
+
+    root = n_gini([4, 4]) - n_gini([4, 1]) - n_gini([0, 3])
+    left = n_gini([4, 1]) - n_gini([4, 0]) - n_gini([0, 1])
+    got = model.feature_importances()
+    assert got == pytest.approx([left / (root + left), root / (root + left), 0.0])
+
+
+def test_extra_trees_importances_find_the_informative_feature(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 3))
+    rows = [(i, int(x[i, 2] > 0), *map(float, x[i])) for i in range(400)]
+    df = spark.createDataFrame(rows, "row_id long, label int, f0 double, f1 double, f2 double")
+    model = extra_trees.fit_extra_trees(df, ["f0", "f1", "f2"], "label", n_trees=10, seed=1)
+    imp = model.feature_importances()
+    assert imp.sum() == pytest.approx(1.0) and imp.argmax() == 2
+
+
+def test_confusion_counts_cover_every_row(spark):
+    pred = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (1, 1), (2, 0)], "label int, prediction int")
+    cells = {(r["true_segment"], r["predicted_segment"]): r["n"] for r in evaluation.confusion_counts(pred).collect()}
+    assert cells == {(0, 0): 1, (0, 1): 1, (1, 1): 2, (2, 0): 1}
+
+
+def test_random_forest_importances_sum_to_one(spark):
+    df = _blobs(spark, 40, 2)
+    feats = ["f0", "f1", "f2", "f3", "f4"]
+    spec = classifiers.ClassifierSpec("Random Forest", "random_forest", {"numTrees": 5, "maxDepth": 5, "seed": 1})
+    imp = classifiers.fit_classifier(spec, df, feats).feature_importances()
+    assert len(imp) == 5 and sum(imp) == pytest.approx(1.0)

@@ -153,3 +153,10 @@ def classification_report(pred: DataFrame, label: str = "label", prediction: str
         )
     )
     return classes.unionByName(summary)
+
+
+def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """(true_segment, predicted_segment, n): one row per pair that occurs, the cells of a confusion matrix."""
+    return pred.groupBy(F.col(label).alias("true_segment"), F.col(prediction).alias("predicted_segment")).agg(
+        F.count(F.lit(1)).alias("n")
+    )

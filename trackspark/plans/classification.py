@@ -97,6 +97,33 @@ def logistic_ovr_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_predictions(spark, data_dir, "Logistic Regression")
 
 
+def classifier_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per classifier, held-out rows counted by (true segment, predicted segment)."""
+    parts = [
+        evaluation.confusion_counts(model_predictions(spark, data_dir, name).where(F.col("split") == "test"))
+        .select(F.lit(name).alias("model"), "true_segment", "predicted_segment", "n")
+        for name in MODEL_NAMES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tree model, the impurity-based importance of each of the fifteen features, in feature order."""
+    tr = training_for(spark, data_dir)
+    rows = []
+    for name in MODEL_NAMES:
+        values = tr.models[name].feature_importances()
+        if values is None:
+            continue
+        # The importances come from the fitted trees, which were grown by Spark jobs
+        # over the training rows; this table is fifteen rows per model.
+        rows.extend((name, i, feat, v) for i, (feat, v) in enumerate(zip(FEAT15, values)))
+    return spark.createDataFrame(rows, "model string, feature_index int, feature string, importance double")
+
+
 def _fold_score(data: DataFrame, name: str, fold: int):
     train = data.where(F.col("fold") != fold)
     test = data.where(F.col("fold") == fold)
