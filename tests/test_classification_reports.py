@@ -30,3 +30,20 @@ def test_feature_importances_per_tree_model(spark, small_dir):
         assert [r["feature"] for r in rs] == FEAT15
         assert sum(r["importance"] for r in rs) == pytest.approx(1.0)
         assert all(r["importance"] >= 0 for r in rs)
+
+
+def test_artist_segment_mix_by_brute_force(spark):
+    from trackspark.operators import segments
+
+    # A hot artist "a" with most rows, a one-row artist "c" that must be left out, and a null artist.
+    rows = [("a", 0)] * 6 + [("a", 1)] * 2 + [("b", 2), ("b", 2), ("c", 1), (None, 0)]
+    df = spark.createDataFrame(rows, "Artist string, cluster int")
+    got = {(r["Artist"], r["segment"]): (r["n_tracks"], r["n_artist_tracks"], r["share"])
+           for r in segments.artist_segment_mix(df, "Artist", "cluster").collect()}
+    assert got == {("a", 0): (6, 8, 0.75), ("a", 1): (2, 8, 0.25), ("b", 2): (2, 2, 1.0)}
+
+
+def test_artist_segment_mix_shares_sum_to_one(spark, small_dir):
+    mix = classification.artist_segment_mix(spark, small_dir)
+    sums = mix.groupBy("Artist").agg(F.sum("share").alias("s"), F.min("n_artist_tracks").alias("n")).collect()
+    assert sums and all(r["s"] == pytest.approx(1.0) and r["n"] > 1 for r in sums)

@@ -98,3 +98,18 @@ def feature_outliers(df: DataFrame, label: str, cols: Sequence[str], id_col: str
     long = _long_features(df, label, cols, id_col)
     stats = box_stats(long, [label, "column"], "value")
     return box_outliers(long, stats, [label, "column"], "value").select(label, "column", id_col, "value")
+
+
+def artist_segment_mix(df: DataFrame, artist: str, label: str) -> DataFrame:
+    """(artist, segment, n_tracks, n_artist_tracks, share) for artists with more than one row.
+
+    Rows are first counted per (artist, segment), so even an artist holding a
+    large part of the table reaches the per-artist step as at most one row per
+    segment; the per-artist totals are summed from those counts.
+    """
+    pairs = df.where(F.col(artist).isNotNull()).groupBy(artist, label).agg(F.count(F.lit(1)).alias("n_tracks"))
+    totals = pairs.groupBy(artist).agg(F.sum("n_tracks").alias("n_artist_tracks")).where(F.col("n_artist_tracks") > 1)
+    return pairs.join(totals, artist, "inner").select(
+        artist, F.col(label).alias("segment"), "n_tracks", "n_artist_tracks",
+        (F.col("n_tracks") / F.col("n_artist_tracks")).alias("share"),
+    )

@@ -239,6 +239,13 @@ def recommend_by_liked_track(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_excluding_liked(requests, _candidates(spark, data_dir), 5, 42)
 
 
+def artist_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist with more than one complete row, the share of their tracks in each k-means segment."""
+    seg = segmentation.segmentation_for(spark, data_dir)
+    rows = seg.prepared.cleaned.select("row_id", "Artist").join(seg.labels, "row_id")
+    return segments.artist_segment_mix(rows, "Artist", LABEL_COL)
+
+
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean unscaled features per k-means segment."""
     seg = segmentation.segmentation_for(spark, data_dir)
