@@ -190,12 +190,13 @@ def _silhouette_partials(
         sq = (x * x).sum(1)[:, None] + (y * y).sum(1)[None, :] - 2.0 * (x @ y.T)
         np.maximum(sq, 0.0, out=sq)
         d = np.sqrt(sq, out=sq)
-        out = np.zeros((len(x), width))
+        # Sums per cluster of every labeling in one product: column off + lab
+        # of the indicator matrix marks the right rows with that label.
+        member = np.zeros((len(y), width))
+        rows = np.arange(len(y))
         for col, off in zip(label_cols, offsets):
-            labels = right[col].to_numpy(dtype=np.int64)
-            present = np.unique(labels)
-            for lab in present:
-                out[:, off + lab] = d[:, labels == lab].sum(1)
+            member[rows, off + right[col].to_numpy(dtype=np.int64)] = 1.0
+        out = d @ member
         return pd.DataFrame({"row_id": left["row_id"].to_numpy(dtype=np.int64), "sums": list(out)})
 
     return run
