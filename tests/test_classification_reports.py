@@ -47,3 +47,12 @@ def test_artist_segment_mix_shares_sum_to_one(spark, small_dir):
     mix = classification.artist_segment_mix(spark, small_dir)
     sums = mix.groupBy("Artist").agg(F.sum("share").alias("s"), F.min("n_artist_tracks").alias("n")).collect()
     assert sums and all(r["s"] == pytest.approx(1.0) and r["n"] > 1 for r in sums)
+
+
+def test_segment_stability_on_small_tables(spark, small_dir):
+    from trackspark.plans import segmentation
+
+    r = segmentation.segment_stability(spark, small_dir).collect()[0]
+    n = segmentation.segmentation_for(spark, small_dir).labels.count()
+    assert (r["k"], r["seed_a"], r["seed_b"], r["n_rows"]) == (7, 42, 43, n)
+    assert -1.0 <= r["ari"] <= 1.0

@@ -185,3 +185,18 @@ def test_random_forest_importances_sum_to_one(spark):
     spec = classifiers.ClassifierSpec("Random Forest", "random_forest", {"numTrees": 5, "maxDepth": 5, "seed": 1})
     imp = classifiers.fit_classifier(spec, df, feats).feature_importances()
     assert len(imp) == 5 and sum(imp) == pytest.approx(1.0)
+
+
+def test_adjusted_rand_index_by_hand(spark):
+    def ari(a, b):
+        df = spark.createDataFrame(list(zip(a, b)), "a int, b int")
+        return evaluation.adjusted_rand_index(df, "a", "b").collect()[0]
+
+    # Pairs in common 1, pair sums 2 and 1 over 6 pairs: (1 - 1/3) / (3/2 - 1/3) = 4/7.
+    r = ari([0, 0, 1, 1], [0, 0, 1, 2])
+    assert r["n_rows"] == 4 and r["ari"] == pytest.approx(4 / 7)
+    assert ari([0, 0, 1, 1, 2], [5, 5, 3, 3, 4])["ari"] == pytest.approx(1.0)
+    assert ari([0, 0, 0], [1, 1, 1])["ari"] == 1.0
+    # Every row alone in both labelings: no pairs anywhere, perfect agreement.
+    assert ari([0, 1, 2], [2, 0, 1])["ari"] == 1.0
+    assert ari([0, 0, 1, 1], [0, 1, 0, 1])["ari"] == pytest.approx(-0.5)

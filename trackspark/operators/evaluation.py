@@ -160,3 +160,27 @@ def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "p
     return pred.groupBy(F.col(label).alias("true_segment"), F.col(prediction).alias("predicted_segment")).agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+def adjusted_rand_index(df: DataFrame, a: str, b: str) -> DataFrame:
+    """(n_rows, ari): agreement of two labelings of the same rows, corrected for chance.
+
+    The contingency table (one row per label pair that occurs) is the only
+    thing aggregated further, so the work after the first grouping is bounded
+    by the product of the label counts. Two labelings that each put every row
+    in one cluster, or every row alone, agree perfectly (1.0).
+    """
+    cells = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("_n"))
+
+    def pairs(c):
+        return c * (c - 1) / 2.0
+
+    sum_a = cells.groupBy(a).agg(F.sum("_n").alias("_m")).select(F.sum(pairs(F.col("_m")))).scalar()
+    sum_b = cells.groupBy(b).agg(F.sum("_n").alias("_m")).select(F.sum(pairs(F.col("_m")))).scalar()
+    out = cells.agg(F.sum("_n").alias("n_rows"), F.sum(pairs(F.col("_n"))).alias("_index"))
+    expected = sum_a * sum_b / pairs(F.col("n_rows"))
+    best = (sum_a + sum_b) / 2.0
+    return out.select(
+        F.col("n_rows").cast("long").alias("n_rows"),
+        F.when(best == expected, F.lit(1.0)).otherwise((F.col("_index") - expected) / (best - expected)).alias("ari"),
+    )

@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.operators import clustering, pca
+from trackspark.operators import clustering, evaluation, pca
 from trackspark.operators.cleaning import cleaned_features
 from trackspark.operators.features import apply_scaler, check_feature_schema, fit_scaler, scaler_params
 from trackspark.operators.quality import cleaning_audit
@@ -227,6 +227,23 @@ SCALE_REQUEST_FEATURES_SQL = (
 )
 
 
+def segment_stability(spark: SparkSession, data_dir: str, other_seed: int = SEED + 1) -> DataFrame:
+    """Adjusted Rand index between the final segmentation and a refit with another seed.
+
+    Both labelings are computed on the same complete rows from their
+    centroids (column arithmetic, no join). Values near 1 mean the segments
+    do not depend on the random start.
+    """
+    seg = segmentation_for(spark, data_dir)
+    points = clustering.prepare_points(seg.prepared.scaled, Z15, FIT_PARTITIONS)
+    other = clustering.fit_kmeans(points, Z15, FINAL_K, other_seed)
+    both = clustering.assign(seg.prepared.scaled, Z15, seg.fits[FINAL_K].centers, "_a")
+    both = clustering.assign(both, Z15, other.centers, "_b")
+    return evaluation.adjusted_rand_index(both, "_a", "_b").select(
+        F.lit(FINAL_K).alias("k"), F.lit(SEED).alias("seed_a"), F.lit(other_seed).alias("seed_b"), "n_rows", "ari"
+    )
+
+
 def kmeans_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven k-means segments of the scaled features: (row_id, Cluster_KMeans)."""
     return segmentation_for(spark, data_dir).labels
