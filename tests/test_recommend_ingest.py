@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackspark.operators import recommend
 from trackspark.sources.catalog import scan_with_fallback
-from trackspark.sources.csv_exports import EXPORT_COLUMNS, NULL_TOKENS, conversion_counts, convert_exports, parse_exports
+from trackspark.sources.csv_exports import EXPORT_COLUMNS, NULL_TOKENS, conversion_counts, convert_exports, decoded_text, parse_exports
 from trackspark.sources.profiles_csv import read_profiles_csv, write_profiles_csv
 
 
@@ -128,7 +128,7 @@ def test_huge_quoted_field(spark):
 def _brute_force(table) -> list[tuple]:
     out = []
     for fname, g in table.groupby("file_name"):
-        text = "\n".join(b.decode("utf-8", errors="ignore").replace("\ufffd", "") for b in g.sort_values("line_no")["line"])
+        text = "\n".join(b.decode("utf-8", errors="ignore") for b in g.sort_values("line_no")["line"])
         header = None
         for rec in csv.reader(io.StringIO(text), skipinitialspace=True):
             if header is None:
@@ -200,3 +200,23 @@ def test_scan_with_fallback(spark, small_dir, tmp_path):
     assert none.count() == 0 and "Artist" in none.columns
     full = scan_with_fallback(spark, os.path.join(small_dir, "track_catalog.parquet"), None)
     assert full.count() == spark.read.parquet(os.path.join(small_dir, "track_catalog.parquet")).count()
+
+
+def test_csv_copy_with_breaks_and_quotes_reads_back(spark, small_dir, tmp_path):
+    catalog = spark.read.parquet(os.path.join(small_dir, "track_catalog.parquet"))
+    rows = catalog.toPandas()
+    assert rows.Description.str.contains("\n").any()
+    # Made-up descriptions with everything that CSV has to quote.
+    rows.loc[:2, "Description"] = ['say ""hi""\nthere, "you"', "a,b\r\nc", '"']
+    path = str(tmp_path / "copy.csv")
+    rows.rename(columns={"row_index": ""}).to_csv(path, index=False)
+    got = scan_with_fallback(spark, str(tmp_path / "missing"), path)
+    assert got.count() == len(rows) and dict(got.dtypes)["Views"] == "double" and dict(got.dtypes)["row_index"] in ("int", "bigint")
+    found = {r.row_index: r.Description for r in got.select("row_index", "Description").collect()}
+    assert [found[i] for i in rows.row_index[:3]] == ['say ""hi""\nthere, "you"', "a,b\r\nc", '"']
+
+
+def test_only_invalid_bytes_are_dropped(spark):
+    # Deliberately damaged text: stray bytes around a genuine replacement character.
+    df = spark.createDataFrame([(b"a\xffb\xef\xbf\xbdc\xc3",)], "line binary")
+    assert df.select(decoded_text(df.line).alias("t")).first().t == "ab\ufffdc"

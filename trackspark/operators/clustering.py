@@ -99,7 +99,7 @@ def wcss(df: DataFrame, cols: Sequence[str], centers: np.ndarray, label_col: str
 
 
 def lloyd_fixed_point(
-    df: DataFrame, cols: Sequence[str], centers: np.ndarray, max_iter: int = 100
+    df: DataFrame, cols: Sequence[str], centers: np.ndarray, max_iter: int = 1000
 ) -> tuple[np.ndarray, np.ndarray, int, float]:
     """Lloyd steps from ``centers`` until the centroids are the means of their members.
 
@@ -120,9 +120,10 @@ def lloyd_fixed_point(
         total = max(sse - float((sizes * shift).sum()), 0.0)
         moved = float(np.max(np.abs(new_centers - centers))) if k else 0.0
         centers = new_centers
-        if moved <= 1e-12:
-            break
-    return centers, sizes, steps, total
+        # Sums over many rows carry rounding noise in proportion to the coordinates.
+        if moved <= 1e-11 * (1.0 + float(np.max(np.abs(centers), initial=0.0))):
+            return centers, sizes, steps, total
+    raise RuntimeError(f"k-means with k = {k} reached no fixed point in {max_iter} steps")
 
 
 def _renumber(centers: np.ndarray, sizes: np.ndarray):
@@ -265,11 +266,8 @@ def silhouette_scores(
         .groupBy("_lb", "_rb")
         .applyInPandas(_silhouette_partials(feats, label_cols, offsets, width), schema)
     )
-    # Each row receives one partial array per right block: a bounded group.
-    zero = F.array_repeat(F.lit(0.0), width)
-    totals = partial.groupBy("row_id").agg(
-        F.aggregate(F.collect_list("sums"), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("sums")
-    )
+    # One sum per label, so that partial sums are combined before the shuffle.
+    totals = partial.groupBy("row_id").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(width)]).alias("sums"))
     sizes_rows = []
     size_aggs = []
     for idx, (name, col, k) in enumerate(labelings):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.numeric import key_name, nan_to_null_col, stable_hash
 from trackspark.operators.quantiles import approx_quantiles, exact_quantiles
+from trackspark.session import cut_lineage
 
 
 def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
@@ -127,8 +128,12 @@ def sample_rows(df: DataFrame, n: int, seed: int, id_col: str = "row_id") -> Dat
 
 
 def keep_repeated_groups(df: DataFrame, key: str, min_count: int = 2) -> DataFrame:
-    """Rows whose non-null key occurs at least ``min_count`` times (HAVING + semi join)."""
-    counts = value_counts(df, key, "_n").where(F.col("_n") >= min_count).select(key)
+    """Rows whose non-null key occurs at least ``min_count`` times (HAVING + semi join).
+
+    The keys are materialized first: a join that reads an aggregate directly
+    can't split a key that holds a large share of the rows.
+    """
+    counts = cut_lineage(value_counts(df, key, "_n").where(F.col("_n") >= min_count).select(key))
     return df.join(counts, on=key, how="left_semi")
 
 

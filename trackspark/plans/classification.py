@@ -44,10 +44,6 @@ class Training:
 _CACHE: dict[tuple, object] = {}
 
 
-def _key(spark: SparkSession, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, *parts)
-
-
 def training_table(scaled: DataFrame, labels: DataFrame) -> DataFrame:
     """Features and labels paired by row id (refusing mismatches), with split and fold."""
     data = segments.align_features_labels(scaled, labels).withColumnRenamed(LABEL_COL, "label")
@@ -60,7 +56,7 @@ def _spec(name: str) -> ClassifierSpec:
 
 
 def training_for(spark: SparkSession, data_dir: str) -> Training:
-    key = _key(spark, "training", os.path.abspath(data_dir))
+    key = segmentation.cache_key(spark, "training", data_dir)
     if key not in _CACHE:
         seg = segmentation.segmentation_for(spark, data_dir)
         data = training_table(seg.prepared.scaled, seg.labels)

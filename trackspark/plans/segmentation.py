@@ -25,14 +25,15 @@ from trackspark.operators.cleaning import cleaned_features
 from trackspark.operators.features import apply_scaler, check_feature_schema, fit_scaler, scaler_params
 from trackspark.operators.quality import cleaning_audit
 from trackspark.schema import FEAT15, INDEX_COL, LABEL_COL, Z15
-from trackspark.session import work_dir
+from trackspark.session import read_text, table_version, work_dir, write_text
 from trackspark.sources.catalog import parquet_sink, read_catalog, read_table
 
 FINAL_K = 7
 ELBOW_KS = list(range(1, 11))
 SILHOUETTE_KS = list(range(2, 11))
 SEED = 42
-FIT_PARTITIONS = 8
+# Rows in one partition of a k-means fit; small tables get a few partitions all the same.
+FIT_ROWS, LEAST_FIT_PARTITIONS = 250_000, 8
 SWEEP_THREADS = 4
 
 
@@ -65,8 +66,14 @@ class Segmentation:
 _CACHE: dict[tuple, object] = {}
 
 
-def _key(spark: SparkSession, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, *parts)
+def cache_key(spark: SparkSession, step: str, data_dir: str) -> tuple:
+    """What results are kept under: they hold as long as the folder's catalogue stays the same."""
+    return (spark.sparkContext.applicationId, step, data_dir, table_version(spark, data_dir, "track_catalog"))
+
+
+def fit_partitions(rows: DataFrame) -> int:
+    """Partitions for a fit over ``rows``: they depend on the number of rows alone, so seeded fits repeat."""
+    return max(LEAST_FIT_PARTITIONS, -(-rows.count() // FIT_ROWS))
 
 
 def prepare_tables(spark: SparkSession, raw: DataFrame, out_dir: str) -> Prepared:
@@ -96,7 +103,7 @@ def prepare_tables(spark: SparkSession, raw: DataFrame, out_dir: str) -> Prepare
 
 
 def prepared_for(spark: SparkSession, data_dir: str) -> Prepared:
-    key = _key(spark, "prepared", os.path.abspath(data_dir))
+    key = cache_key(spark, "prepared", data_dir)
     if key not in _CACHE:
         _CACHE[key] = prepare_tables(spark, read_catalog(spark, data_dir), work_dir(spark, "prepare"))
     return _CACHE[key]
@@ -104,7 +111,7 @@ def prepared_for(spark: SparkSession, data_dir: str) -> Prepared:
 
 def segment(spark: SparkSession, prepared: Prepared, out_dir: str, ks=ELBOW_KS, final_k: int = FINAL_K) -> Segmentation:
     """Fit the k-means sweep, label the rows with the final k and write the clustered table."""
-    points = clustering.prepare_points(prepared.scaled, Z15, FIT_PARTITIONS).persist(StorageLevel.MEMORY_AND_DISK)
+    points = clustering.prepare_points(prepared.scaled, Z15, fit_partitions(prepared.scaled)).persist(StorageLevel.MEMORY_AND_DISK)
     wanted = sorted({k for k in ks if k >= 2} | {final_k})
     # The fits are independent: submitting them from threads lets their small
     # per-iteration jobs share the executors instead of running one at a time.
@@ -123,24 +130,22 @@ def segment(spark: SparkSession, prepared: Prepared, out_dir: str, ks=ELBOW_KS,
     labels = spark.read.parquet(paths["labels"])
     clustered = prepared.cleaned.join(labels, "row_id", "inner")
     parquet_sink(clustered, paths["clustered"])
-    save_centroids(paths["centroids"], final)
+    save_centroids(spark, paths["centroids"], final)
     return Segmentation(prepared, fits, k1, labels, paths)
 
 
-def save_centroids(path: str, fit: clustering.KMeansResult) -> None:
+def save_centroids(spark: SparkSession, path: str, fit: clustering.KMeansResult) -> None:
     """Write the centroids with their feature names (a model-sized JSON document)."""
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as fh:
-        json.dump({"features": Z15, "k": fit.k, "centers": fit.centers.tolist(), "sizes": fit.sizes.tolist()}, fh)
+    about = {"features": Z15, "k": fit.k, "centers": fit.centers.tolist(), "sizes": fit.sizes.tolist()}
+    write_text(spark, path, json.dumps(about))
 
 
-def load_centroids(path: str) -> np.ndarray:
-    with open(path) as fh:
-        return np.array(json.load(fh)["centers"], dtype=float)
+def load_centroids(spark: SparkSession, path: str) -> np.ndarray:
+    return np.array(json.loads(read_text(spark, path))["centers"], dtype=float)
 
 
 def segmentation_for(spark: SparkSession, data_dir: str) -> Segmentation:
-    key = _key(spark, "segmentation", os.path.abspath(data_dir))
+    key = cache_key(spark, "segmentation", data_dir)
     if key not in _CACHE:
         _CACHE[key] = segment(spark, prepared_for(spark, data_dir), work_dir(spark, "segment"))
     return _CACHE[key]
@@ -235,7 +240,7 @@ def segment_stability(spark: SparkSession, data_dir: str, other_seed: int = SEED
     do not depend on the random start.
     """
     seg = segmentation_for(spark, data_dir)
-    points = clustering.prepare_points(seg.prepared.scaled, Z15, FIT_PARTITIONS)
+    points = clustering.prepare_points(seg.prepared.scaled, Z15, fit_partitions(seg.prepared.scaled))
     other = clustering.fit_kmeans(points, Z15, FINAL_K, other_seed)
     both = clustering.assign(seg.prepared.scaled, Z15, seg.fits[FINAL_K].centers, "_a")
     both = clustering.assign(both, Z15, other.centers, "_b")
@@ -245,7 +250,11 @@ def segment_stability(spark: SparkSession, data_dir: str, other_seed: int = SEED
 
 
 def kmeans_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven k-means segments of the scaled features: (row_id, Cluster_KMeans)."""
+    """Seven k-means segments of the scaled features: (row_id, Cluster_KMeans).
+
+    The elbow and silhouette curves that support the choice of k are computed with it.
+    """
+    silhouettes_for(spark, data_dir)
     return segmentation_for(spark, data_dir).labels
 
 
@@ -262,7 +271,7 @@ def silhouette_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pca_for(spark: SparkSession, data_dir: str):
-    key = _key(spark, "pca", os.path.abspath(data_dir))
+    key = cache_key(spark, "pca", data_dir)
     if key not in _CACHE:
         prepared = prepared_for(spark, data_dir)
         model = pca.fit_pca(prepared.scaled, Z15, 5)

@@ -83,6 +83,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text without line breaks, such as a model's description, through Spark's own writer."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text that :func:`write_text` wrote."""
+    return spark.read.text(path).first()["value"]
+
+
+def table_version(spark: SparkSession, folder: str, name: str) -> tuple:
+    """Names, sizes and times of a table's files; it changes when the table does."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return os.path.join(folder, f"{name}.parquet")

@@ -64,7 +64,7 @@ def scan_with_fallback(spark: SparkSession, parquet_path: str, csv_path: str | N
         pass
     if csv_path:
         try:
-            df = spark.read.csv(csv_path, header=True, inferSchema=True)
+            df = spark.read.csv(csv_path, header=True, inferSchema=True, multiLine=True, escape='"')
             if df.columns:
                 first = df.columns[0]
                 if first.startswith("_c0") or first == "":
