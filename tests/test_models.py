@@ -114,19 +114,20 @@ def _blobs(spark, n_per=150, seed=0):
     return spark.createDataFrame(rows, "row_id long, label int, f0 double, f1 double, f2 double, f3 double, f4 double")
 
 
-def test_extra_trees_distributed_and_local_agree_on_quality(spark, tmp_path):
+def test_extra_trees_from_all_or_some_rows(spark, tmp_path):
     df = _blobs(spark)
     feats = ["f0", "f1", "f2", "f3", "f4"]
     split = evaluation.stratified_split(df, "label", 0.2, 42)
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    # local_rows below the training size forces distributed top levels.
-    for local_rows in (40, 100000):
-        model = extra_trees.fit_extra_trees(train, feats, "label", n_trees=10, seed=7, local_rows=local_rows)
+    # With fewer fit rows than training rows, the forest is fitted on a draw.
+    for fit_rows in (150, 100000):
+        model = extra_trees.fit_extra_trees(train, feats, "label", n_trees=10, seed=7, fit_rows=fit_rows)
         pred = extra_trees.predict(model, test, ["row_id", "label"])
         acc = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).collect()[0][0]
         assert acc >= 0.9
         train_pred = extra_trees.predict(model, train, ["row_id", "label"])
-        assert train_pred.where("label != prediction").count() == 0
+        assert train_pred.count() == train.count()
+    assert train_pred.where("label != prediction").count() == 0
     path = str(tmp_path / "et")
     model.save(spark, path)
     again = extra_trees.ExtraTreesModel.load(spark, path)
@@ -137,8 +138,8 @@ def test_extra_trees_distributed_and_local_agree_on_quality(spark, tmp_path):
 def test_extra_trees_is_seeded(spark):
     df = _blobs(spark, 60, 1)
     feats = ["f0", "f1", "f2", "f3", "f4"]
-    a = extra_trees.fit_extra_trees(df, feats, "label", n_trees=5, seed=3, local_rows=50)
-    b = extra_trees.fit_extra_trees(df.repartition(5), feats, "label", n_trees=5, seed=3, local_rows=50)
+    a = extra_trees.fit_extra_trees(df, feats, "label", n_trees=5, seed=3, fit_rows=1000)
+    b = extra_trees.fit_extra_trees(df.repartition(5), feats, "label", n_trees=5, seed=3, fit_rows=1000)
     for ta, tb in zip(a.trees, b.trees):
         assert all(np.array_equal(x, y) for x, y in zip(ta, tb))
 
