@@ -266,3 +266,18 @@ LIKED_TRACK_MATCHES_SQL = (
     "SELECT r.request_id, c.row_index AS row_id FROM (SELECT DISTINCT request_id, Title, Artist FROM like_requests) r "
     "JOIN track_catalog c ON r.Title = c.Title AND r.Artist = c.Artist"
 )
+
+
+def user_liked_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every track each user has liked, with the time of the first request for it.
+
+    Tracks are told apart by Uri, Title and Artist exactly as sent, nulls included;
+    redelivered and late messages change nothing.
+    """
+    likes = read_table(spark, data_dir, "like_requests")
+    return likes.groupBy("user_id", "Uri", "Title", "Artist").agg(F.min("requested_at").alias("first_liked_at"))
+
+
+USER_LIKED_HISTORY_SQL = (
+    "SELECT user_id, Uri, Title, Artist, min(requested_at) AT TIME ZONE 'UTC' AS first_liked_at FROM like_requests GROUP BY ALL"
+)
