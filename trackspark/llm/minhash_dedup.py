@@ -9,7 +9,10 @@ may be similar enough are confirmed on their complete sets of shingles.
 
 Only as many links are confirmed as the groups need: the members of a bucket are
 compared with one of them first, then with several, and at last all that are
-still in different groups with each other.
+still in different groups with each other. After the first comparison, buckets
+are split by set size, and shingles that one document alone has rule out the
+partners that it can't be similar enough to. So texts that share a long passage
+but differ in the rest aren't compared pair by pair.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.llm.common import components, slices, stored, text_or_empty
@@ -35,6 +38,8 @@ SCALE, RATE, LARGEST = 1.001, 20.0, (1 << 16) - 1
 TOLERANCE = 4.0
 #: Members of a bucket that the others are compared with, round by round; 0 stands for all that are still apart.
 LEADERS = (1, 16, 0)
+#: Set sizes whose natural logarithms, times this, have the same whole part are of one class: about 4% wide.
+SIZE_CLASSES = 25
 #: Bytes of text that are sketched together.
 TEXT_BYTES = 2 << 20
 
@@ -187,22 +192,88 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(confirm, "a long, b long")
 
 
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """How many of a document's shingles no other row of ``texts`` has: doc_id, own (only documents with any)."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", TEXT_BYTES):
+            found, bounds = shingles(batch.column("text").cast(pa.binary()).to_pylist())
+            owner = np.repeat(batch.column("doc_id").to_numpy(), np.diff(bounds))
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(found.view(np.int64))], ["doc_id", "shingle"])
+
+    found = texts.select("doc_id", "text").mapInArrow(spread, "doc_id long, shingle long")
+    once = found.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    return once.groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def _bands() -> Column:
+    """Hashes of a sketch's bands, in order."""
+    width = 2 * BAND_REGISTERS
+    return F.array(*[F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width)) for k in range(BANDS)])
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size.cast("double")) * SIZE_CLASSES)
+
+
+def _by_size(placed: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Split open buckets by the size of the smaller set of a pair, and leave out members that can't have a link.
+
+    Shingles that only one document has are in no intersection, so they bound how
+    large a partner may be. A member is ``inner`` where its own size belongs: the
+    smaller set of every possible pair is inner in a bucket that holds the larger one too.
+    ``earlier`` lists the member's buckets of the bands before this one.
+    """
+    many, out_of = SIMILARITY
+    open_members = stored(placed.join(_open(placed).select("bucket"), "bucket").select("doc_id", "bucket", "part"), "open-members")
+    ids = stored(open_members.select("doc_id").distinct(), "open-documents")
+    own = _own_shingles(texts.join(ids, "doc_id", "left_semi"))
+    sizes = ids.join(sets.select("doc_id", F.col("n_shingles").alias("size"), _bands().alias("bands")), "doc_id").join(own, "doc_id", "left")
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    largest = F.floor(shared * (many + out_of) / many) - F.col("size")  # size of the largest set that may be similar enough
+    sizes = sizes.withColumn("largest", largest).withColumn("smallest", F.greatest(F.lit(1), F.floor(F.col("size") * many / out_of)))
+    sizes = sizes.where("largest >= smallest").select(
+        "doc_id",
+        "size",
+        "largest",
+        "bands",
+        F.when(F.col("largest") >= F.col("size"), _size_class(F.col("size"))).alias("home"),
+        F.explode(F.sequence(_size_class(F.col("smallest")), _size_class(F.least("size", "largest")))).alias("class"),
+    )
+    return open_members.join(stored(sizes, "sizes"), "doc_id").select(
+        "doc_id",
+        F.xxhash64("bucket", "class").alias("bucket"),
+        "part",
+        F.coalesce(F.col("home") == F.col("class"), F.lit(False)).alias("inner"),
+        "size",
+        "largest",
+        F.slice("bands", F.lit(1), F.array_position("bands", F.col("bucket")).cast("int") - 1).alias("earlier"),
+    )
+
+
+def _open(placed: DataFrame, *more: Column) -> DataFrame:
+    """Buckets that still hold documents of different groups."""
+    return placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max("inner").alias("any"), *more).where("low < high and any")
+
+
 def _apart(placed: DataFrame, leaders: int) -> DataFrame:
-    """Pairs (a, b) of members of one bucket that are in different groups so far.
+    """Pairs (a, b) of members of one bucket, one of them inner, that are in different groups so far.
 
-    With ``leaders``, members are paired only with so many of the bucket's
-    members, drawn by hash; with 0, with all others.
+    With ``leaders``, members are paired only with so many of the bucket's inner
+    members, drawn by hash; with 0, with all of them, each pair in the first band
+    that it shares.
     """
-    drawn = [F.min(F.struct(F.xxhash64("doc_id", "bucket", F.lit(k)), "doc_id", "part")) for k in range(leaders)]
-    buckets = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.array(*drawn).alias("leaders"))
-    buckets = stored(buckets.where("low < high").select("bucket", "leaders"), "open-buckets")
+    sides = ["doc_id", "part", "inner", "size", "largest", "earlier"]
+    drawn = [F.min(F.when(F.col("inner"), F.struct(F.xxhash64("doc_id", "bucket", F.lit(k)), *sides))) for k in range(leaders)]
+    buckets = stored(_open(placed, F.array(*drawn).alias("leaders")).select("bucket", "leaders"), "open-buckets")
     rest = placed.join(buckets.select("bucket"), "bucket")
-    if leaders:
-        other = buckets.select("bucket", F.explode("leaders").alias("l")).select("bucket", F.col("l.doc_id").alias("other"), F.col("l.part").alias("other_part"))
-    else:
-        other = rest.select("bucket", F.col("doc_id").alias("other"), F.col("part").alias("other_part"))
-    pairs = rest.join(other, "bucket").where("part <> other_part")
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    inner = buckets.select("bucket", F.explode("leaders").alias("l")).select("bucket", "l.*") if leaders else rest.where("inner")
+    other = inner.select("bucket", *[F.col(c).alias(f"other_{c}") for c in sides])
+    possible = "part <> other_part and size <= other_largest and other_size <= largest"
+    if not leaders:
+        possible += " and (not inner or doc_id < other_doc_id) and not arrays_overlap(earlier, other_earlier)"
+    pairs = rest.join(other, "bucket").where(possible)
+    return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -219,22 +290,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         every.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "equal-sets"
     )
     sets = stored(every.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
-    width = 2 * BAND_REGISTERS
-    keys = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width)) for k in range(BANDS)])
-    in_bands = sets.select("doc_id", F.explode(keys).alias("bucket"))
+    in_bands = sets.select("doc_id", F.explode(_bands()).alias("bucket"))
     shared = in_bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(in_bands.join(stored(shared, "buckets"), "bucket"), "members")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     texts = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
 
-    placed, links, judged = members.withColumn("part", F.col("doc_id")), None, None
-    for leaders in LEADERS:
+    # Before sizes are looked at, every member may be the smaller set of a pair.
+    anyone = ["true AS inner", "0L AS size", "0L AS largest", "CAST(array() AS array<bigint>) AS earlier"]
+    placed, links, judged = members.selectExpr("doc_id", "bucket", "doc_id AS part", *anyone), None, None
+    for turn, leaders in enumerate(LEADERS):
+        if turn == 1:
+            placed = stored(_by_size(placed, sets, texts), "members-by-size")
         pairs = _apart(placed, leaders)
         near = stored(_similar(pairs if judged is None else pairs.join(judged, ["a", "b"], "left_anti"), sets), "near")
         found = stored(_confirmed(near, texts), "links")
         links, judged = (found, near) if links is None else (links.unionByName(found), judged.unionByName(near))
         groups = stored(components(links), "components")
-        placed = stored(members.join(groups, F.col("doc_id") == F.col("id"), "left").select("doc_id", "bucket", F.coalesce("component_id", "doc_id").alias("part")), "placed")
+        placed = placed.join(groups, F.col("doc_id") == F.col("id"), "left").withColumn("part", F.coalesce("component_id", "doc_id"))
+        placed = stored(placed.drop("id", "component_id"), "placed")
 
     reached = classes.join(groups, F.col("first_id") == F.col("id"), "left").select("content", F.coalesce("component_id", "first_id").alias("component_id"))
     found = every.where("n_shingles > 0").join(stored(reached, "classes"), "content").select("doc_id", "n_shingles", "component_id")
