@@ -13,7 +13,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackspark.operators import evaluation, recommend, segments
@@ -281,3 +281,30 @@ def user_liked_history(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_LIKED_HISTORY_SQL = (
     "SELECT user_id, Uri, Title, Artist, min(requested_at) AT TIME ZONE 'UTC' AS first_liked_at FROM like_requests GROUP BY ALL"
 )
+
+
+def consecutive_like_hits(likes: DataFrame) -> DataFrame:
+    """How often a user's next liked track is of the same segment as the one before, against chance.
+
+    ``likes`` has one row per like: request_id, user_id, requested_at, Title, Artist, cluster.
+    Likes that repeat the title and artist of the one before don't count, since a liked
+    track is never recommended back.
+    """
+    by_time = Window.partitionBy("user_id").orderBy("requested_at", "request_id")
+    pairs = likes.withColumn("following", F.lead(F.struct("cluster", "Title", "Artist")).over(by_time)).where("following IS NOT NULL")
+    same_track = (F.col("Title") == F.col("following.Title")) & (F.col("Artist") == F.col("following.Artist"))
+    counts = pairs.where(~F.coalesce(same_track, F.lit(False))).groupBy("cluster", F.col("following.cluster").alias("following")).agg(F.count("*").alias("n"))
+    # At most one row per pair of segments from here on.
+    hits = F.when(F.col("cluster") == F.col("following"), F.col("n")).otherwise(0)
+    first = F.struct("cluster", F.col("n").alias("n_pairs"), hits.alias("n_hits"), F.lit(0).cast("long").alias("n_following"))
+    second = F.struct(F.col("following").alias("cluster"), *[F.lit(0).cast("long").alias(c) for c in ("n_pairs", "n_hits")], F.col("n").alias("n_following"))
+    totals = counts.select(F.inline(F.array(first, second))).groupBy("cluster").agg(*[F.sum(c).alias(c) for c in ("n_pairs", "n_hits", "n_following")])
+    rates = totals.withColumn("base_rate", F.col("n_following") / F.sum("n_following").over(Window.partitionBy(F.lit(0))))
+    return rates.where("n_pairs > 0").select("cluster", "n_pairs", "n_hits", (F.col("n_hits") / F.col("n_pairs")).alias("hit_rate"), "base_rate")
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the predicted segment of a liked track anticipates what the same user likes next."""
+    likes = read_table(spark, data_dir, "like_requests")
+    clusters = predict_requests(spark, data_dir, likes)
+    return consecutive_like_hits(segmentation.distinct_requests(likes).join(clusters, "request_id"))
