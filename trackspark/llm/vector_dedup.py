@@ -23,6 +23,9 @@ COSINE = 0.93
 NEAREST, SHARED = 12, 3
 #: One reference point for so many vectors keeps the inverted lists short; there are at least and at most so many.
 VECTORS_PER_PIVOT, PIVOTS = 32, (256, 16_384)
+#: No two reference points have this cosine. Else the nearest ones of a large group's members would all lie
+#: inside the group, where each member's own noise decides which they are.
+APART = 0.8
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -37,17 +40,35 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, n: int = NEAREST) ->
     return np.take_along_axis(some, np.argsort(-np.take_along_axis(close, some, 1), axis=1, kind="stable"), 1)
 
 
+def spread_pivots(drawn: np.ndarray) -> np.ndarray:
+    """As many reference points as were drawn, none of them near another.
+
+    Drawn points near an earlier one are replaced by random directions. There are
+    fewer points only if vectors are so short that no more have room.
+    """
+    points = np.vstack([drawn, np.random.default_rng(len(drawn)).normal(size=drawn.shape)])
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    free, kept = np.ones(len(units), bool), []
+    for k in range(len(units)):
+        if free[k]:
+            kept.append(k)
+            if len(kept) == len(drawn):
+                break
+            free[k + 1 :] &= units[k + 1 :] @ units[k] < APART
+    return points[kept]
+
+
 def _index(classes: DataFrame) -> DataFrame:
     """Inverted lists: (kind, pivot, id), where vectors of one ``kind`` may be compared.
 
-    Reference points are vectors drawn by hash, at most PIVOTS[1] of each length.
+    Reference points are vectors drawn by hash, at most PIVOTS[1] of all lengths, spread out.
     """
     draw = min(PIVOTS[1], max(PIVOTS[0], classes.count() // VECTORS_PER_PIVOT))
     rows = classes.orderBy(F.xxhash64("id"), "id").select("vector").limit(draw).collect()
     points: dict[int, np.ndarray] = {}
     for row in rows:
         points.setdefault(len(row.vector), []).append(row.vector)
-    shared = classes.sparkSession.sparkContext.broadcast({n: np.array(p) for n, p in points.items()})  # at most PIVOTS[1] vectors
+    shared = classes.sparkSession.sparkContext.broadcast({n: spread_pivots(np.array(p)) for n, p in points.items()})  # at most PIVOTS[1] vectors
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
