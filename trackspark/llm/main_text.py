@@ -4,13 +4,14 @@ A page is cut into blocks of text, each with the path of block elements from the
 root to it. Text length and punctuation are averaged per path, smoothed over the
 blocks' order in the page, and fused into one ratio; paths well below the best
 are dropped. Elements that never hold an article's text, by name, role or class,
-are left out before, so they don't count for any path.
+are left out before, so they don't count for any path. A class that wraps the
+article says nothing about it and leaves nothing out.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -40,6 +41,8 @@ MARKS = frozenset(
 )
 # The same for elements that are a page's header, but may head an article too.
 HEADERS = frozenset("header masthead topbar".split())
+# Elements that class names and ids never leave out.
+UNMARKED = frozenset("html body article main".split())
 # Elements that end when one of the same kind begins.
 SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
@@ -52,39 +55,89 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
 
+class Element(NamedTuple):
+    """An open element: its number in the page, its label in paths (the name with its class), and why it may be left out."""
+
+    number: int
+    name: str
+    label: str
+    out: bool
+    marks: frozenset[str]  # class names and ids that mark the rest of a page
+
+
 class Block(NamedTuple):
-    """Text of one block and the path of elements that hold it."""
+    """Text of one block, the elements that hold it from the root on, and how much of the text is outside of links."""
 
-    path: tuple[str, ...]
+    elements: tuple[Element, ...]
     text: str
+    unlinked: int
+
+    @property
+    def path(self) -> tuple[str, ...]:
+        return tuple(e.label for e in self.elements)
 
 
-def _unwanted(name: str, attributes: str, in_article: bool) -> tuple[bool, str]:
-    """Whether an element is left out, and its label in paths: the name with its class."""
+def _element(number: int, name: str, attributes: str, in_article: bool) -> Element:
     if name in LEFT_OUT or (name == "header" and not in_article):
-        return True, name
+        return Element(number, name, name, True, frozenset())
     found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-    marks = set(re.split(r"[^a-z0-9]+", f"{found.get('class', '')} {found.get('id', '')}"))
     hidden = "hidden" in found or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", ""))
-    out = bool(hidden) or found.get("role") in ROLES or name not in ("html", "body", "article", "main") and bool(marks & MARKS or not in_article and marks & HEADERS)
-    return out, f"{name}.{found['class']}" if found.get("class") else name
+    words = MARKS if in_article else MARKS | HEADERS
+    marks = frozenset(n for n in f"{found.get('class', '')} {found.get('id', '')}".split() if not words.isdisjoint(re.split(r"[^a-z0-9]+", n)))
+    return Element(number, name, f"{name}.{found['class']}" if found.get("class") else name, bool(hidden) or found.get("role") in ROLES, marks)
+
+
+def _without_marked(page: list[Block]) -> list[Block]:
+    """Blocks outside of marked elements.
+
+    A marked element stays if it wraps an <article> or <main>, other than one much
+    shorter than the longest, as teasers are. So do elements whose mark is on most of
+    the article's text, or of the page's if it names no article.
+    """
+    if not any(e.marks for block in page for e in block.elements):
+        return page
+
+    def is_article(e: Element) -> bool:
+        return e.name == "main" or e.name == "article" and not e.marks
+
+    outer = [next((k for k, e in enumerate(b.elements) if is_article(e)), -1) for b in page]
+    size: Counter[int] = Counter()
+    for block, k in zip(page, outer):
+        if k >= 0:
+            size[block.elements[k].number] += len(block.text)
+    least = LEAST_SHARE * max(size.values(), default=0)
+    inside = [(b, k) for b, k in zip(page, outer) if k >= 0 and size[b.elements[k].number] >= least]
+    wraps = {e.number for b, k in inside for e in b.elements[:k]}
+    named = [b for b, _ in inside if any(e.name == "article" and is_article(e) for e in b.elements)]
+    scope = named or [b for b, _ in inside] or page
+    marked: Counter[str] = Counter()
+    for block in scope:
+        for mark in frozenset().union(*(e.marks for e in block.elements)):
+            marked[mark] += block.unlinked
+    common = {mark for mark, n in marked.items() if 2 * n > sum(b.unlinked for b in scope)}
+    gone = {e.number for b in page for e in b.elements if e.marks and e.name not in UNMARKED and e.number not in wraps and not e.marks & common}
+    return [b for b in page if not any(e.number in gone for e in b.elements)]
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, without those of elements that are left out."""
     found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # name, label, left out
+    stack: list[Element] = []
     text: list[str] = []
+    at = linked = 0
+    in_link = False
 
     def close() -> None:
+        nonlocal linked
         if text:
-            if not (stack and stack[-1][2]) and (words := " ".join(unescape("".join(text)).split())):
-                found.append(Block(tuple(label for _, label, _ in stack), words))
+            if not (stack and stack[-1].out) and (words := " ".join(unescape("".join(text)).split())):
+                found.append(Block(tuple(stack), words, max(0, len(words) - linked)))
             text.clear()
+        linked = 0
 
-    at = 0
-    for m in _MARKUP.finditer(html):
+    for number, m in enumerate(_MARKUP.finditer(html)):
         text.append(html[at : m.start()])
+        linked += in_link * (m.start() - at)
         at = m.end()
         if not (name := (m["name"] or "").lower()):
             continue
@@ -92,21 +145,22 @@ def blocks(html: str) -> list[Block]:
             text.append(" ")
             if name == "hr":
                 close()
+        elif name == "a":
+            in_link = not m["end"]
         elif name not in INLINE:
             close()
             if m["end"]:
-                names = [n for n, _, _ in stack]
+                names = [e.name for e in stack]
                 if name in names:
                     del stack[len(names) - 1 - names[::-1].index(name) :]
                 continue
-            if stack and (stack[-1][0] in SIBLINGS.get(name, "").split() or stack[-1][0] == "p" or re.fullmatch("h[1-6]", stack[-1][0])):
+            if stack and (stack[-1].name in SIBLINGS.get(name, "").split() or stack[-1].name == "p" or re.fullmatch("h[1-6]", stack[-1].name)):
                 stack.pop()
-            within = {n for n, _, _ in stack}
-            out, label = _unwanted(name, m["attributes"], bool(within & {"article", "main"}))
-            stack.append((name, label, out or bool(stack and stack[-1][2])))
+            element = _element(number, name, m["attributes"], any(e.name in ("article", "main") for e in stack))
+            stack.append(element._replace(out=element.out or bool(stack and stack[-1].out)))
     text.append(html[at:])
     close()
-    return found
+    return _without_marked(found)
 
 
 def _held_by(path: tuple[str, ...]) -> list[tuple[str, ...]]:
@@ -117,21 +171,22 @@ def _held_by(path: tuple[str, ...]) -> list[tuple[str, ...]]:
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by empty lines; empty if the page has none."""
     page = blocks(html)
+    paths = [block.path for block in page]
     length, stops, count = defaultdict(float), defaultdict(float), defaultdict(int)
-    for path, text in page:
+    for path, block in zip(paths, page):
         for key in _held_by(path):
-            length[key] += len(text)
-            stops[key] += len(_PUNCTUATION.findall(text))
+            length[key] += len(block.text)
+            stops[key] += len(_PUNCTUATION.findall(block.text))
             count[key] += 1
     ratio = {key: (length[key] / n) * (1 + stops[key] / n) for key, n in count.items()}
-    own = [max(ratio[key] for key in _held_by(path)) for path, _ in page]
+    own = [max(ratio[key] for key in _held_by(path)) for path in paths]
     smooth = defaultdict(list)
-    for k, (path, _) in enumerate(page):
-        near = [(w, own[i]) for i, w in enumerate(SMOOTHING, k - 2) if 0 <= i < len(page) and page[i].path[:-1] == path[:-1]]
+    for k, path in enumerate(paths):
+        near = [(w, own[i]) for i, w in enumerate(SMOOTHING, k - 2) if 0 <= i < len(page) and paths[i][:-1] == path[:-1]]
         smooth[path].append(sum(w * r for w, r in near) / sum(w for w, _ in near))
     fused = {path: sum(values) / len(values) for path, values in smooth.items()}
     least = LEAST_SHARE * max(fused.values(), default=0)
-    return "\n\n".join(text for path, text in page if fused[path] >= least)
+    return "\n\n".join(block.text for path, block in zip(paths, page) if fused[path] >= least)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
