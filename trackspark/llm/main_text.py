@@ -2,8 +2,9 @@
 
 A page is cut into blocks of text, each with the path of block elements from the
 root to it. Text length and punctuation are averaged per path, smoothed over the
-blocks' order in the page, and fused into one ratio; paths well below the best
-are dropped. Elements that never hold an article's text, by name, role or class,
+blocks' order in the page, and fused into one ratio; paths well below that of
+most text are dropped, unless they are part of an element that the others show to
+be the article. Elements that never hold an article's text, by name, role or class,
 are left out before, so they don't count for any path. A class that wraps the
 article says nothing about it and leaves nothing out.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trackspark.llm.common import slices, text_or_empty
 
-#: Paths whose ratio reaches this share of the best path's hold the main text.
+#: Paths whose ratio reaches this share of the median, weighted by length, hold the main text.
 LEAST_SHARE = 0.1
 #: Weights of a block's neighbours in page order when ratios are smoothed, from two before to two after.
 SMOOTHING = (1, 2, 4, 2, 1)
@@ -41,8 +42,9 @@ MARKS = frozenset(
 )
 # The same for elements that are a page's header, but may head an article too.
 HEADERS = frozenset("header masthead topbar".split())
-# Elements that class names and ids never leave out.
+# Elements that class names and ids never leave out, and those that may be an article as a whole.
 UNMARKED = frozenset("html body article main".split())
+CONTAINERS = frozenset("article main section div".split())
 # Elements that end when one of the same kind begins.
 SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 
@@ -168,6 +170,27 @@ def _held_by(path: tuple[str, ...]) -> list[tuple[str, ...]]:
     return [path, *(up for up in (path[:-1], path[:-2]) if up and up[-1].split(".")[0] not in ("html", "body"))]
 
 
+def _articles(page: list[Block], chosen: list[bool]) -> set[int]:
+    """Numbers of the elements that are an article as a whole, judged by the blocks chosen so far.
+
+    These are <article> elements of mostly chosen text, and the innermost container
+    of most chosen text, unless it holds such an <article>.
+    """
+    size, good, elements = Counter(), Counter(), {}
+    for block, is_good in zip(page, chosen):
+        for e in block.elements:
+            if e.name in CONTAINERS:
+                elements[e.number] = e
+                size[e.number] += len(block.text)
+                good[e.number] += is_good * len(block.text)
+    mostly = {n for n in size if 2 * good[n] > size[n]}
+    found = {n for n in mostly if elements[n].name == "article"}
+    half = sum(len(b.text) for b, is_good in zip(page, chosen) if is_good) / 2
+    inner = max((n for n in mostly if good[n] > half), default=None)  # those that hold over half lie inside one another
+    around = {e.number for b in page for k, e in enumerate(b.elements) if any(i.number in found for i in b.elements[k:])}
+    return found if inner is None or inner in around else found | {inner}
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by empty lines; empty if the page has none."""
     page = blocks(html)
@@ -185,8 +208,14 @@ def main_text(html: str) -> str:
         near = [(w, own[i]) for i, w in enumerate(SMOOTHING, k - 2) if 0 <= i < len(page) and paths[i][:-1] == path[:-1]]
         smooth[path].append(sum(w * r for w, r in near) / sum(w for w, _ in near))
     fused = {path: sum(values) / len(values) for path, values in smooth.items()}
-    least = LEAST_SHARE * max(fused.values(), default=0)
-    return "\n\n".join(block.text for path, block in zip(paths, page) if fused[path] >= least)
+    left, median = sum(len(block.text) for block in page) / 2, 0.0
+    for median, size in sorted((fused[path], len(block.text)) for path, block in zip(paths, page)):
+        left -= size
+        if left <= 0:
+            break
+    chosen = [fused[path] >= LEAST_SHARE * median for path in paths]
+    whole = _articles(page, chosen)
+    return "\n\n".join(block.text for block, is_good in zip(page, chosen) if is_good or any(e.number in whole for e in block.elements))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
