@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from trackspark.llm import byte_bpe, exact_dedup, minhash_dedup, mixing, quality
 from trackspark.llm.common import shared_path
 
+#: Documents of which four fifths of the five-word shingles are in common are near-duplicates.
+SIMILARITY = (80, 100)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, learnt from the folder's labels, doesn't reject."""
@@ -28,7 +31,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return minhash_dedup.drop_near_duplicates(docs)
+    return minhash_dedup.drop_near_duplicates(docs, SIMILARITY)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ but differ in the rest aren't compared pair by pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,10 +29,10 @@ from trackspark.llm.common import components, slices, stored, text_or_empty
 
 #: Words in a shingle.
 SHINGLE_WORDS = 5
-#: Documents are linked from this share of common shingles on: (85, 100) is 0.85.
+#: Documents are linked from this share of common shingles on, unless another is given: (85, 100) is 0.85.
 SIMILARITY = (85, 100)
-#: Bands and registers in a band: pairs at a similarity of 0.85 share a band in all but 1 of 100,000 cases.
-BANDS, BAND_REGISTERS = 20, 5
+#: Registers in a band, and the share of just similar enough pairs that may have no band in common.
+BAND_REGISTERS, MISSED = 5, 1e-5
 #: Base of the exponential scale, rate of the minima and largest register.
 SCALE, RATE, LARGEST = 1.001, 20.0, (1 << 16) - 1
 #: Standard errors by which an estimate may fall short before a pair is given up.
@@ -50,6 +51,11 @@ _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 
 
+def band_count(similarity: tuple[int, int]) -> int:
+    """Bands by which pairs of this similarity are found in all but a share of MISSED cases."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((similarity[0] / similarity[1]) ** BAND_REGISTERS)))
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit number, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -95,7 +101,7 @@ def shingles(texts: list[bytes], words: int = SHINGLE_WORDS) -> tuple[np.ndarray
     return found[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
-def registers(found: np.ndarray, bounds: np.ndarray, n: int = BANDS * BAND_REGISTERS) -> np.ndarray:
+def registers(found: np.ndarray, bounds: np.ndarray, n: int = band_count(SIMILARITY) * BAND_REGISTERS) -> np.ndarray:
     """Sketches of sets that lie one after another: one row of ``n`` registers each; empty sets have zeros."""
     out = np.zeros((len(bounds) - 1, n), np.uint16)
     full = np.flatnonzero(np.diff(bounds))
@@ -131,7 +137,7 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return (low + high) / 2
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, bands: int) -> DataFrame:
     """Sketch of every document: doc_id, n_shingles, content (equal for equal sets), registers (16 bits each)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +149,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 full = sizes > 0
                 for k, other in enumerate((_mix(found + _WORD_BASE), _mix(found + _SHINGLE_BASE))):
                     content[full, k] = np.add.reduceat(other, bounds[:-1][full])
-            rows = registers(found, bounds)
+            rows = registers(found, bounds, bands * BAND_REGISTERS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([c.tobytes() for c in content], pa.binary()), pa.array([r.tobytes() for r in rows], pa.binary())],
                 ["doc_id", "n_shingles", "content", "registers"],
@@ -153,10 +159,10 @@ def sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, n_shingles long, content binary, registers binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Pairs (a, b) whose registers don't rule out that they are similar enough."""
-    wanted = SIMILARITY[0] / SIMILARITY[1]
-    wanted -= TOLERANCE * (wanted * (1 - wanted) / (BANDS * BAND_REGISTERS)) ** 0.5
+    wanted = similarity[0] / similarity[1]
+    wanted -= TOLERANCE * (wanted * (1 - wanted) / (band_count(similarity) * BAND_REGISTERS)) ** 0.5
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,9 +177,9 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.mapInArrow(judge, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Pairs (a, b) whose complete sets of shingles are similar enough."""
-    many, out_of = SIMILARITY
+    many, out_of = similarity
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -206,17 +212,17 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
     return once.groupBy("doc_id").agg(F.count("*").alias("own"))
 
 
-def _bands() -> Column:
+def _bands(bands: int) -> Column:
     """Hashes of a sketch's bands, in order."""
     width = 2 * BAND_REGISTERS
-    return F.array(*[F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width)) for k in range(BANDS)])
+    return F.array(*[F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width)) for k in range(bands)])
 
 
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(size.cast("double")) * SIZE_CLASSES)
 
 
-def _by_size(placed: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _by_size(placed: DataFrame, sets: DataFrame, texts: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Split open buckets by the size of the smaller set of a pair, and leave out members that can't have a link.
 
     Shingles that only one document has are in no intersection, so they bound how
@@ -224,11 +230,11 @@ def _by_size(placed: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     smaller set of every possible pair is inner in a bucket that holds the larger one too.
     ``earlier`` lists the member's buckets of the bands before this one.
     """
-    many, out_of = SIMILARITY
+    many, out_of = similarity
     open_members = stored(placed.join(_open(placed).select("bucket"), "bucket").select("doc_id", "bucket", "part"), "open-members")
     ids = stored(open_members.select("doc_id").distinct(), "open-documents")
     own = _own_shingles(texts.join(ids, "doc_id", "left_semi"))
-    sizes = ids.join(sets.select("doc_id", F.col("n_shingles").alias("size"), _bands().alias("bands")), "doc_id").join(own, "doc_id", "left")
+    sizes = ids.join(sets.select("doc_id", F.col("n_shingles").alias("size"), _bands(band_count(similarity)).alias("bands")), "doc_id").join(own, "doc_id", "left")
     shared = F.col("size") - F.coalesce("own", F.lit(0))
     largest = F.floor(shared * (many + out_of) / many) - F.col("size")  # size of the largest set that may be similar enough
     sizes = sizes.withColumn("largest", largest).withColumn("smallest", F.greatest(F.lit(1), F.floor(F.col("size") * many / out_of)))
@@ -276,21 +282,21 @@ def _apart(placed: DataFrame, leaders: int) -> DataFrame:
     return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Groups of near-duplicate documents.
+def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
+    """Groups of near-duplicate documents, linked from ``similarity`` on.
 
     Columns: doc_id, n_shingles, component_id (smallest doc_id that links
     reach), kept (whether that is the document itself). Null texts count as
     empty; empty texts link with nothing. One row per input row; rows that
     repeat an id count as one document, whose text is any of theirs.
     """
-    every = stored(sketches(docs), "sketches")
+    every = stored(sketches(docs, band_count(similarity)), "sketches")
     # Documents with equal sets are one from here on, under their smallest id.
     classes = stored(
         every.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "equal-sets"
     )
     sets = stored(every.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
-    in_bands = sets.select("doc_id", F.explode(_bands()).alias("bucket"))
+    in_bands = sets.select("doc_id", F.explode(_bands(band_count(similarity))).alias("bucket"))
     shared = in_bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(in_bands.join(stored(shared, "buckets"), "bucket"), "members")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -301,10 +307,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed, links, judged = members.selectExpr("doc_id", "bucket", "doc_id AS part", *anyone), None, None
     for turn, leaders in enumerate(LEADERS):
         if turn == 1:
-            placed = stored(_by_size(placed, sets, texts), "members-by-size")
+            placed = stored(_by_size(placed, sets, texts, similarity), "members-by-size")
         pairs = _apart(placed, leaders)
-        near = stored(_similar(pairs if judged is None else pairs.join(judged, ["a", "b"], "left_anti"), sets), "near")
-        found = stored(_confirmed(near, texts), "links")
+        near = stored(_similar(pairs if judged is None else pairs.join(judged, ["a", "b"], "left_anti"), sets, similarity), "near")
+        found = stored(_confirmed(near, texts, similarity), "links")
         links, judged = (found, near) if links is None else (links.unionByName(found), judged.unionByName(near))
         groups = stored(components(links), "components")
         placed = placed.join(groups, F.col("doc_id") == F.col("id"), "left").withColumn("part", F.coalesce("component_id", "doc_id"))
@@ -316,9 +322,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.unionByName(empty).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` that stay: one document of each group, with all columns."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone_id"))
+    gone = near_duplicates(docs, similarity).where(~F.col("kept")).select(F.col("doc_id").alias("_gone_id"))
     return docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti")
 
 
