@@ -13,6 +13,8 @@ from trackspark.session import checkpoint_dir
 
 #: Rows that one Arrow batch brings into a Python task hold at most about this many bytes of text.
 BATCH_BYTES = 8 << 20
+#: Column that tells rows apart whose ids are null or repeated.
+ROW = "_row_number"
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
@@ -31,6 +33,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored with a number of its own for each row in the column ROW."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import pickle
+import struct
 import tempfile
 from collections.abc import Iterable, Iterator
 
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.llm.common import slices, stored, text_or_empty
+from trackspark.llm.common import ROW, numbered, slices, stored, text_or_empty
 
 #: Blank characters that don't count when texts are compared: the blank and the codes 9 to 13.
 BLANKS = b" \t\n\v\f\r"
@@ -30,11 +31,22 @@ TABLE_BYTES = 96 << 20
 #: Spill files that one partition is cut into at a time.
 FAN_OUT = 8
 
-# One entry of a table: digest, content, code points and id of the copy that stays, number of copies.
-Entry = tuple[bytes, bytes, int, int, int]
+# One entry of a table: digest, content, code points and place of the copy that stays, number of copies.
+Entry = tuple[bytes, bytes, int, bytes, int]
 _FOLDED = pa.schema(
-    [("digest", pa.binary()), ("content", pa.binary()), ("chars", pa.int64()), ("keep_id", pa.int64()), ("group_size", pa.int64())]
+    [("digest", pa.binary()), ("content", pa.binary()), ("chars", pa.int64()), ("keep", pa.binary()), ("group_size", pa.int64())]
 )
+_PLACE = struct.Struct(">?QQ")
+
+
+def _place(doc: int | None, row: int) -> bytes:
+    """Id and row number of a copy as bytes that sort like them, null ids last."""
+    return _PLACE.pack(doc is None, (doc or 0) + (1 << 63), row)
+
+
+def _id_and_row(place: bytes) -> tuple[int | None, int]:
+    unknown, doc, row = _PLACE.unpack(place)
+    return None if unknown else doc - (1 << 63), row
 
 
 class CopyTable:
@@ -53,7 +65,7 @@ class CopyTable:
             at = (at + 1) & mask
         return at
 
-    def add(self, digest: bytes, content: bytes, chars: int, keep: int, copies: int) -> bool:
+    def add(self, digest: bytes, content: bytes, chars: int, keep: bytes, copies: int) -> bool:
         """Count copies of a text; False if the text is new and the table is full."""
         at = self._slot(digest, content)
         if (found := self.slots[at]) >= 0:
@@ -118,9 +130,9 @@ def _fold_scan(limit: int):
         table = CopyTable(limit)
         for batch in slices(batches, "text"):
             texts = batch.column("text")
-            for doc, text, chars in zip(batch.column("id").to_pylist(), texts.cast(pa.binary()).to_pylist(), pc.utf8_length(texts).to_pylist()):
+            for doc, row, text, chars in zip(batch.column("id").to_pylist(), batch.column("row").to_pylist(), texts.cast(pa.binary()).to_pylist(), pc.utf8_length(texts).to_pylist()):
                 content = text.translate(None, BLANKS)
-                entry = hashlib.sha256(content).digest(), content, chars, doc, 1
+                entry = hashlib.sha256(content).digest(), content, chars, _place(doc, row), 1
                 if not table.add(*entry):
                     yield from _batches(table.entries, _FOLDED)
                     table = CopyTable(limit)
@@ -133,7 +145,7 @@ def _fold_scan(limit: int):
 def _fold_partition(limit: int):
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (row for b in batches for row in zip(*(b.column(n).to_pylist() for n in _FOLDED.names)))
-        short = pa.schema([_FOLDED.field(n) for n in ("digest", "keep_id", "group_size")])
+        short = pa.schema([("digest", pa.binary()), ("keep_id", pa.int64()), ("keep_row", pa.int64()), ("group_size", pa.int64())])
         yield from _batches_short(grace_groups(entries, limit), short)
 
     return fold
@@ -142,7 +154,7 @@ def _fold_partition(limit: int):
 def _batches_short(entries: Iterator, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows = []
     for digest, _, _, keep, copies in entries:
-        rows.append((digest, keep, copies))
+        rows.append((digest, *_id_and_row(keep), copies))
         if len(rows) == 50_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
             rows = []
@@ -156,15 +168,17 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "digest"])
 
 
-def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", table_bytes: int = TABLE_BYTES) -> DataFrame:
-    """One row per distinct text: digest (SHA-256 of the text without blanks), keep_id, group_size.
+def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", table_bytes: int = TABLE_BYTES, row_col: str | None = None) -> DataFrame:
+    """One row per distinct text: digest (SHA-256 of the text without blanks), keep_id, keep_row, group_size.
 
     Of equal texts the one with the most code points stays, then the one with
-    the smallest id. Null texts count as empty. An empty table gives no rows.
+    the smallest id (null ids last), then the one with the smallest number in
+    ``row_col``; without that column ``keep_row`` is 0. Null texts count as empty. An empty table gives no rows.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    folded = rows.mapInArrow(_fold_scan(table_bytes), "digest binary, content binary, chars long, keep_id long, group_size long")
-    return folded.repartition("digest").mapInArrow(_fold_partition(table_bytes), "digest binary, keep_id long, group_size long")
+    row = F.col(row_col) if row_col else F.lit(0).cast("long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), row.alias("row"), text_or_empty(text_col).alias("text"))
+    folded = rows.mapInArrow(_fold_scan(table_bytes), "digest binary, content binary, chars long, keep binary, group_size long")
+    return folded.repartition("digest").mapInArrow(_fold_partition(table_bytes), "digest binary, keep_id long, keep_row long, group_size long")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", table_bytes: int = TABLE_BYTES) -> DataFrame:
@@ -183,16 +197,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             F.col("id").alias("doc_id"),
             "keep_id",
             "group_size",
-            (F.col("id") == F.col("keep_id")).alias("kept"),
+            F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text stays, with all their columns."""
-    keep = copy_groups(docs, id_col, text_col).select(F.col("keep_id").alias("_keep_id"))
-    return docs.join(stored(keep, "kept-copies"), F.col(id_col) == F.col("_keep_id"), "left_semi")
+    """One row of ``docs`` for each text, with all its columns, also where ids are null or repeated."""
+    rows = numbered(docs)
+    keep = copy_groups(rows, id_col, text_col, row_col=ROW).select(F.col("keep_row").alias(ROW))
+    return rows.join(stored(keep, "kept-copies"), ROW, "left_semi").drop(ROW)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.llm.common import components, slices, stored, text_or_empty
+from trackspark.llm.common import ROW, components, numbered, slices, stored, text_or_empty
 
 #: Words in a shingle.
 SHINGLE_WORDS = 5
@@ -323,9 +323,12 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` that stay: one document of each group, with all columns."""
-    gone = near_duplicates(docs, similarity).where(~F.col("kept")).select(F.col("doc_id").alias("_gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti")
+    """The rows of ``docs`` that stay, with all columns: of each group the one with the smallest id, null ids last."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), similarity).select(F.col("doc_id").alias(ROW), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long"), F.col(ROW))
+    keep = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min_by(ROW, place).alias(ROW)).select(ROW)
+    return rows.join(stored(keep, "kept-documents"), ROW, "left_semi").drop(ROW)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
