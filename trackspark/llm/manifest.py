@@ -29,14 +29,16 @@ RUNS_PER_COPY = 256
 #: Columns of a document that its leaf covers.
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
+# Digests travel as bytes and are written out as text where they are hashed: each step of the recursion shuffles its rows.
 CLIMB_SQL = """
-with recursive climb(node, copy, spread, leaves, above, subroot) as (
-    select node, 0L, spread, leaves, '', cast(null as string) from {runs}
+with recursive climb(run, node, copy, spread, folded, above, subroot) as (
+    select node, node, 0L, spread, folded, cast('' as binary), cast(null as string) from {runs}
     union all
-    select n.parent,
+    select c.run,
+           n.parent,
            pmod(c.spread, n.parent_copies),
            c.spread,
-           transform(c.leaves, one -> named_struct('id', one.id, 'leaf', one.leaf, 'folded', sha2(concat(n.before, one.folded, n.after), 256))),
+           transform(c.folded, one -> unhex(sha2(lower(concat(hex(n.before), hex(one), hex(n.after))), 256))),
            concat(c.above, n.before, n.after),
            coalesce(c.subroot, n.subroot)
     from climb c join {nodes} n on n.node = c.node and n.copy = c.copy
@@ -78,7 +80,7 @@ def _hashed(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         before, after = _beside(F.col("hashes"), F.col("at"))
         links.append(
             upper.select(F.col("node").alias("parent"), copies.alias("parent_copies"), "hashes", F.posexplode("inside").alias("at", "child")).select(
-                "child.node", F.explode(F.expr("sequence(0L, child.copies - 1)")).alias("copy"), "parent", "parent_copies", before.alias("before"), after.alias("after"), "child.subroot"
+                "child.node", F.explode(F.expr("sequence(0L, child.copies - 1)")).alias("copy"), "parent", "parent_copies", F.unhex(before).alias("before"), F.unhex(after).alias("after"), "child.subroot"
             )
         )
         nodes = upper.drop("inside", "hashes")
@@ -105,7 +107,7 @@ def verified_rows(leaves: DataFrame) -> DataFrame:
     def fold(one: Column, at: Column) -> Column:
         before, after = _beside(hashes, at)
         folded = F.when(F.col("of") == 1, one["found"]).otherwise(F.sha2(F.concat(before, one["found"], after), 256))
-        return F.struct(one["id"].alias("id"), one["leaf"].alias("leaf"), folded.alias("folded"))
+        return F.struct(one["id"].alias("id"), one["leaf"].alias("leaf"), F.unhex(folded).alias("folded"))
 
     runs = runs.withColumn("tree", F.coalesce(F.concat(F.lit("+"), F.col("group")), F.lit("-")))
     runs = stored(
@@ -129,18 +131,22 @@ def verified_rows(leaves: DataFrame) -> DataFrame:
     if not root:
         return spark.createDataFrame([], "id long, leaf string, subroot string, root string, proof string, folded_root string, verified boolean")
     links = links + more
-    none = "node string, copy long, parent string, parent_copies long, before string, after string, subroot string"
+    none = "node string, copy long, parent string, parent_copies long, before binary, after binary, subroot string"
     nodes = stored(reduce(DataFrame.unionByName, links), "manifest-links") if links else spark.createDataFrame([], none)
-    climbed = spark.sql(CLIMB_SQL, runs=runs.select("node", F.col("place").alias("spread"), "leaves"), nodes=nodes).where(F.col("node") == root["node"])
-    proved = climbed.select("above", "subroot", F.transform("leaves", lambda one: one["leaf"]).alias("run"), F.posexplode("leaves").alias("at", "one"))
+    climbing = runs.select("node", F.col("place").alias("spread"), F.transform("leaves", lambda one: one["folded"]).alias("folded"))
+    climbed = spark.sql(CLIMB_SQL, runs=climbing, nodes=nodes).where(F.col("node") == root["node"]).select("run", "folded", "above", "subroot")
+    own = runs.select(F.col("node").alias("run"), "leaves", F.transform("leaves", lambda one: one["leaf"]).alias("hashes"))
+    proved = own.join(climbed, "run").select("folded", "above", "subroot", "hashes", F.posexplode("leaves").alias("at", "one"))
+    siblings = F.concat(*_beside(F.col("hashes"), F.col("at")), F.lower(F.hex("above")))
+    folded = F.lower(F.hex(F.get("folded", F.col("at"))))
     return proved.select(
         "one.id",
         "one.leaf",
         F.coalesce("subroot", F.lit(root["hash"])).alias("subroot"),
         F.lit(root["hash"]).alias("root"),
-        F.sha2(F.concat(*_beside(F.col("run"), F.col("at")), F.col("above")), 256).alias("proof"),
-        F.col("one.folded").alias("folded_root"),
-        (F.col("one.folded") == root["hash"]).alias("verified"),
+        F.sha2(siblings, 256).alias("proof"),
+        folded.alias("folded_root"),
+        (folded == root["hash"]).alias("verified"),
     )
 
 
