@@ -42,8 +42,9 @@ with recursive climb(run, node, copy, spread, folded, above, subroot) as (
            concat(c.above, n.before, n.after),
            coalesce(c.subroot, n.subroot)
     from climb c join {nodes} n on n.node = c.node and n.copy = c.copy
+    where c.node <> {root}
 )
-select * from climb limit all
+select run, folded, above, subroot from climb where node = {root} limit all
 """
 
 
@@ -134,7 +135,7 @@ def verified_rows(leaves: DataFrame) -> DataFrame:
     none = "node string, copy long, parent string, parent_copies long, before binary, after binary, subroot string"
     nodes = stored(reduce(DataFrame.unionByName, links), "manifest-links") if links else spark.createDataFrame([], none)
     climbing = runs.select("node", F.col("place").alias("spread"), F.transform("leaves", lambda one: one["folded"]).alias("folded"))
-    climbed = spark.sql(CLIMB_SQL, runs=climbing, nodes=nodes).where(F.col("node") == root["node"]).select("run", "folded", "above", "subroot")
+    climbed = spark.sql(CLIMB_SQL, runs=climbing, nodes=nodes, root=root["node"])
     own = runs.select(F.col("node").alias("run"), "leaves", F.transform("leaves", lambda one: one["leaf"]).alias("hashes"))
     proved = own.join(climbed, "run").select("folded", "above", "subroot", "hashes", F.posexplode("leaves").alias("at", "one"))
     siblings = F.concat(*_beside(F.col("hashes"), F.col("at")), F.lower(F.hex("above")))
