@@ -145,17 +145,19 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epo
     """The documents of the mix with all columns of ``docs``, each as often as the mix takes it.
 
     Documents are kept whole: one that a target ends within counts if at least
-    half of it is taken. Rows that repeat an id are each taken as often as the
-    one taken most.
+    half of it is taken. They are told apart by id, source and text, so null and
+    repeated ids don't matter; of rows equal in all three, each is taken as often as
+    the one taken most.
     """
+    key = F.xxhash64("doc_id", "source", "text")
     copies = (
-        mix_report(docs, weights, max_epochs)
-        .groupBy(F.col("doc_id").alias("_doc_id"))
+        mix_report(docs.select(key.alias("doc_id"), "source", "text"), weights, max_epochs)
+        .groupBy(F.col("doc_id").alias("_key"))
         .agg(F.max(F.expr("cast(round(try_divide(taken, size)) as int)")).alias("_copies"))
         .where("_copies > 0")
     )
     return (
-        docs.join(copies, F.col("doc_id") == F.col("_doc_id"))
+        docs.join(copies, key == F.col("_key"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*[docs[c] for c in docs.columns])
     )

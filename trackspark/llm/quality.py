@@ -157,6 +157,13 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, documents: int = FIT
     return fit_model(Lines(cells, np.concatenate(sizes), np.cumsum(counts) - counts, counts), np.array([r.quality > 0 for r in found], float))
 
 
+def _scores(texts: pa.Array, model: Model | None) -> np.ndarray:
+    if model is None:
+        return np.full(len(texts), 0.5)
+    quality = document_quality(model, line_features(texts.cast(pa.binary()).to_pylist()))
+    return 1 / (1 + np.exp(-(model.slope * quality + model.offset)))
+
+
 def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
     """Quality of every document: doc_id, held_out, score (0 to 1), predicted (1 from GOOD_SCORE on).
 
@@ -166,21 +173,24 @@ def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES):
-            if model is None:
-                scores = np.full(batch.num_rows, 0.5)
-            else:
-                quality = document_quality(model, line_features(batch.column("text").cast(pa.binary()).to_pylist()))
-                scores = 1 / (1 + np.exp(-(model.slope * quality + model.offset)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(batch.column("text"), model), pa.float64())], ["doc_id", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return rows.mapInArrow(score, "doc_id long, score double").select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the model doesn't reject, with all their columns."""
-    bad = score_quality(docs, train_quality_model(docs, labels)).where("predicted = 0").select(F.col("doc_id").alias("_bad_id"))
-    return docs.join(bad, F.col("doc_id") == F.col("_bad_id"), "left_anti")
+    """The rows of ``docs`` that the model doesn't reject, with all their columns.
+
+    Each row is judged by its own text, so null and repeated ids don't matter.
+    """
+    model = train_quality_model(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", TEXT_BYTES):
+            yield batch.filter(pa.array(_scores(batch.column("text").fill_null(""), model) >= GOOD_SCORE))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
