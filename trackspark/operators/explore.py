@@ -237,3 +237,19 @@ def scatter_points(df: DataFrame, pairs: Sequence[tuple[str, str]], id_col: str
         ),
     )
     return long.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("pair", "row_id", "x", "y")
+
+
+def mean_cube(df: DataFrame, keys: Sequence[str], means: dict[str, str], count: str = "n_rows") -> DataFrame:
+    """Row counts and means for every subset of ``keys``, from all of them down to none.
+
+    ``means`` maps output names to columns; null and NaN values don't take part.
+    ``by_<key>`` in lower case tells whether a row is grouped by the key, so a
+    subtotal isn't mistaken for a null value. The rows are read and combined once;
+    only one row per combination of all keys is grouped again.
+    """
+    sums = {out: (F.sum(finite := F.when(~F.isnan(c), F.col(c))), F.count(finite)) for out, c in means.items()}
+    parts = [column.alias(f"_{kind}_{out}") for out, pair in sums.items() for kind, column in zip(("sum", "n"), pair)]
+    combined = df.groupBy(*keys).agg(F.count("*").alias(count), *parts)
+    total = {out: F.try_divide(F.sum(f"_sum_{out}"), F.sum(f"_n_{out}")).alias(out) for out in means}
+    cube = combined.cube(*keys).agg(*[(F.grouping(k) == 0).alias(f"by_{k.lower()}") for k in keys], F.sum(count).alias(count), *total.values())
+    return cube.select(*[f"by_{k.lower()}" for k in keys], *keys, count, *means)

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackspark.functions.numeric import finite_or_null
+from trackspark.functions.text import clean_text_col
 from trackspark.operators import clustering
+from trackspark.operators.changes import changed_keys, save_fingerprints
 from trackspark.operators.cleaning import cleaned_features
 from trackspark.operators.features import NUMERIC_TYPES, apply_scaler, scaler_params
+from trackspark.operators.running_distinct import add_files, counts, start_counts
 from trackspark.plans import segmentation
 from trackspark.plans.ingest import csv_export_rows
 from trackspark.schema import FEAT15, INDEX_COL, LABEL_COL, Z15
 from trackspark.session import work_dir
-from trackspark.sources.catalog import parquet_sink, read_catalog
+from trackspark.sources.catalog import parquet_sink, read_catalog, read_table
 
 
 def save_segmenter(spark: SparkSession, data_dir: str, folder: str) -> None:
@@ -119,3 +122,28 @@ def drift_report(catalog: DataFrame, new: DataFrame) -> DataFrame:
 def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the raw exports differ from the catalogue, column by column."""
     return drift_report(read_catalog(spark, data_dir), csv_export_rows(spark, data_dir))
+
+
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks, by title and artist, that would be added, removed or changed if the raw exports replaced the catalogue."""
+    catalog, new = read_catalog(spark, data_dir), csv_export_rows(spark, data_dir)
+    columns = [c for c in catalog.columns if c in new.columns and c != INDEX_COL]
+    folder = work_dir(spark, "versions")
+    paths = [os.path.join(folder, name) for name in ("catalog", "exports")]
+    for rows, path in zip((catalog, new), paths):
+        save_fingerprints(rows, ["Title", "Artist"], columns, path)
+    return changed_keys(spark, *paths, ["Title", "Artist"]).withColumnRenamed("n_old", "n_catalog")
+
+
+def incremental_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist summary after each export file that is added to the catalogue, every file being read once."""
+    path = os.path.join(work_dir(spark, "summary"), "counts")
+    names = {"artists": "Artist", "albums": "Album", "tracks": "Track"}
+
+    def cleaned(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select(*more, *[clean_text_col(c).alias(name) for name, c in names.items()])
+
+    start_counts(cleaned(read_catalog(spark, data_dir)), list(names), path)
+    files = read_table(spark, data_dir, "track_csv_lines").select("file_name")
+    add_files(spark, cleaned(csv_export_rows(spark, data_dir), "file_name"), files, list(names), path)
+    return counts(spark, list(names), path).withColumn("tracks_per_artist", F.try_divide("n_rows", "n_artists"))

@@ -341,6 +341,20 @@ ENGAGEMENT_BY_LICENSED_SQL = (
 )
 
 
+def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks and mean engagement per album type, official video and licence, with all subtotals."""
+    means = {"mean_views": "Views", "mean_likes": "Likes", "mean_comments": "Comments", "mean_stream": "Stream"}
+    return explore.mean_cube(read_catalog(spark, data_dir), ["Album_type", "official_video", "Licensed"], means, "n_tracks")
+
+
+ENGAGEMENT_CUBE_SQL = (
+    "SELECT grouping(Album_type) = 0 AS by_album_type, grouping(official_video) = 0 AS by_official_video, grouping(Licensed) = 0 AS by_licensed, "
+    "Album_type, official_video, Licensed, count(*) AS n_tracks, "
+    + ", ".join(f"avg({_nan_null_sql(c)}) AS mean_{c.lower()}" for c in ("Views", "Likes", "Comments", "Stream"))
+    + " FROM track_catalog GROUP BY CUBE (Album_type, official_video, Licensed)"
+)
+
+
 def key_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks per musical key, with its note name."""
     return explore.key_distribution(read_catalog(spark, data_dir))
