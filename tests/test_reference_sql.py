@@ -5,9 +5,9 @@ import os
 import pytest
 
 from tests.conftest import assert_same_rows
-from trackspark.plans import classification, distributions, profiling, segmentation
+from trackspark.plans import behaviour, classification, distributions, profiling, segmentation
 
-MODULES = [profiling, distributions, segmentation, classification]
+MODULES = [behaviour, profiling, distributions, segmentation, classification]
 CASES = [
     (module, name[: -len("_SQL")].lower())
     for module in MODULES

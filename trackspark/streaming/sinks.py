@@ -23,8 +23,10 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
     """All committed batches of a batch-folder table, without the batch id column."""
-    if not os.path.isdir(table_dir) or not any(n.startswith("batch_id=") for n in os.listdir(table_dir)):
+    batches = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, "batch_id=*"))
+    if not batches.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(batches):
         if schema is None:
             raise FileNotFoundError(table_dir)
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_dir).drop("batch_id")
+    reader = spark.read.schema(f"{schema}, batch_id bigint") if schema else spark.read
+    return reader.parquet(table_dir).drop("batch_id")
