@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,13 +136,20 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     )
 
 
+#: Width of a density cell in bandwidths, and how many moments of its values are kept.
+#: A value is at most u = 1/4 bandwidth from its cell's middle, and moment k adds at most
+#: 1.09 u^k / sqrt(k!) to its kernel, so what is left out stays below 2e-14 of the kernel's height.
+CELL_WIDTH, MOMENTS = 0.5, 14
+
+
 def kde_curve(df: DataFrame, cols: Sequence[str], points: int = 200, bins: int = 30) -> DataFrame:
     """Gaussian density over each column's histogram range (column, point, x, density, scaled_count).
 
     Bandwidth by Scott's rule, h = s * n^(-1/5) with the sample deviation s;
     the grid runs from min to max inclusive; scaled_count = density * n * bin
-    width. Repeated values are collapsed to (value, count) first, so the
-    per-point work scales with distinct values, not rows.
+    width. Values are first condensed to a few moments per cell of half a
+    bandwidth, which add up over tasks; only the cells meet the grid, where a
+    series of Hermite polynomials gives the sum of their values' kernels.
     """
     long = _finite_long(df, cols)
     stats = long.groupBy("column").agg(
@@ -150,31 +159,34 @@ def kde_curve(df: DataFrame, cols: Sequence[str], points: int = 200, bins: int =
         F.max("value").alias("_mx"),
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    distinct = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
-    step = (F.col("_mx") - F.col("_mn")) / F.lit(float(points - 1))
     # One row per column: the statistics table is bounded by the column count.
-    grid_vals = distinct.join(F.broadcast(stats), "column").select(
-        "column",
-        "value",
-        "_c",
-        "_h",
-        "_mn",
-        step.alias("_step"),
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-    )
-    x = F.col("_mn") + F.col("point") * F.col("_step")
-    u = (x - F.col("value")) / F.col("_h")
-    sums = grid_vals.groupBy("column", "point").agg(
-        F.sum(F.col("_c") * F.exp(F.lit(-0.5) * u * u)).alias("_k")
-    )
-    norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
+    cell = F.floor((F.col("value") - F.col("_mn")) / (F.col("_h") * CELL_WIDTH))
+    middle = F.col("_mn") + (F.col("cell") + 0.5) * F.col("_h") * CELL_WIDTH
+    placed = long.join(F.broadcast(stats), "column").withColumn("cell", cell).withColumn("_u1", (F.col("value") - middle) / F.col("_h"))
+    for k in (2, 4, 8):
+        placed = placed.withColumn(f"_u{k}", F.col(f"_u{k // 2}") * F.col(f"_u{k // 2}"))
+    powers = [reduce(mul, [F.col(f"_u{b}") for b in (1, 2, 4, 8) if k & b], F.lit(1.0)) for k in range(MOMENTS)]
+    moments = F.array(*[F.sum(power) / float(math.factorial(k)) for k, power in enumerate(powers)])
+    cells = placed.groupBy("column", "cell").agg(moments.alias("_moments")).join(F.broadcast(stats), "column")
+
+    step = (F.col("_mx") - F.col("_mn")) / F.lit(float(points - 1))
+    on_grid = cells.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    on_grid = on_grid.withColumn("_t", (F.col("_mn") + F.col("point") * step - middle) / F.col("_h"))
+
+    def add(before: Column, moment: Column) -> Column:
+        """Add a moment times its polynomial; the next one is t * this one - k * the last one."""
+        now, last, k = before["now"], before["last"], before["k"]
+        return F.struct((before["sum"] + moment * now).alias("sum"), (F.col("_t") * now - k * last).alias("now"), now.alias("last"), (k + 1).alias("k"))
+
+    first = F.struct(F.lit(0.0).alias("sum"), F.lit(1.0).alias("now"), F.lit(0.0).alias("last"), F.lit(0.0).alias("k"))
+    kernels = F.exp(F.lit(-0.5) * F.col("_t") * F.col("_t")) * F.aggregate("_moments", first, add, lambda end: end["sum"])
+    sums = on_grid.groupBy("column", "point").agg(F.sum(kernels).alias("_k"))
     out = sums.join(F.broadcast(stats), "column")
-    x_out = F.col("_mn") + F.col("point") * (F.col("_mx") - F.col("_mn")) / F.lit(float(points - 1))
-    density = F.col("_k") / norm
+    density = F.greatest(F.col("_k"), F.lit(0.0)) / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
     return out.select(
         "column",
         F.col("point").cast("int").alias("point"),
-        x_out.alias("x"),
+        (F.col("_mn") + F.col("point") * step).alias("x"),
         density.alias("density"),
         (density * F.col("_n") * (F.col("_mx") - F.col("_mn")) / F.lit(float(bins))).alias("scaled_count"),
     )
