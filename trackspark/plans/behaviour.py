@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackspark.operators.asof import last_before
+from trackspark.operators.ranking import rank_within_groups
 from trackspark.plans import classification, segmentation
+from trackspark.session import cut_lineage
 from trackspark.sources.catalog import read_table
 
 #: Days of the recent period and of the one before it that a track's trend compares.
@@ -72,3 +74,40 @@ counted AS (
     FROM shown s JOIN daily d ON d.Uri = s.Uri AND d.day BETWEEN s.day - 34 AND s.day GROUP BY s.Uri, s.day)
 SELECT *, CASE WHEN likes_prior_28d > 0 THEN (likes_7d / 7) / (likes_prior_28d / 28) END AS trend FROM counted
 """
+
+
+#: Tracks in a user's playlist, and the seed of their order.
+PLAYLIST_TRACKS, PLAYLIST_SEED = 5, 42
+
+
+def playlists(votes: DataFrame, liked: DataFrame, candidates: DataFrame, n: int = PLAYLIST_TRACKS, seed: int = PLAYLIST_SEED) -> DataFrame:
+    """Up to ``n`` tracks that each user hasn't liked, from the segment they lean to: (user_id, cluster, rank, row_id, Title, Artist).
+
+    ``votes`` has (user_id, cluster), one row per vote; the most frequent segment that
+    ``candidates`` (row_id, cluster, Title, Artist) has wins, the smaller one of a tie.
+    ``liked`` has (user_id, Title, Artist). A segment's tracks are in a random order, which
+    each user enters at a place of their own; as many more than ``n`` are looked at as
+    the user has liked in that segment, so enough are left.
+    """
+    listed = cut_lineage(rank_within_groups(candidates, ["cluster"], [F.xxhash64(F.lit(seed), "row_id"), "row_id"], "place", "of"))
+    sizes = listed.groupBy("cluster").agg(F.max("of").alias("of"))  # one row per segment
+    counts = votes.join(F.broadcast(sizes), "cluster").groupBy("user_id", "cluster", "of").agg(F.count("*").alias("votes"))
+    leaning = counts.groupBy("user_id").agg(F.min_by(F.struct("cluster", "of"), F.struct(-F.col("votes"), "cluster")).alias("to")).select("user_id", "to.*")
+    known = liked.join(leaning, "user_id").join(listed.drop("of", "row_id"), ["cluster", "Title", "Artist"]).select("user_id", "place").distinct()
+    start = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.col("of"))
+    look = F.least(F.coalesce("n_known", F.lit(0)) + n, "of")
+    places = leaning.join(known.groupBy("user_id").agg(F.count("*").alias("n_known")), "user_id", "left").select(
+        "user_id", "cluster", F.posexplode(F.transform(F.sequence(F.lit(0).cast("long"), look - 1), lambda k: (start + k) % F.col("of"))).alias("turn", "place")
+    )
+    left = places.join(known, ["user_id", "place"], "left_anti")
+    ranked = left.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("turn"))).where(F.col("rank") <= n)
+    return ranked.join(listed, ["cluster", "place"]).select("user_id", "cluster", "rank", "row_id", "Title", "Artist")
+
+
+def user_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's playlist from the segment of most of their likes and segment requests."""
+    log = read_table(spark, data_dir, "like_requests")
+    likes = segmentation.distinct_requests(log).select("request_id", "user_id").join(classification.predict_requests(spark, data_dir, log), "request_id")
+    asked = segmentation.distinct_requests(read_table(spark, data_dir, "cluster_requests"))
+    votes = likes.select("user_id", "cluster").unionByName(asked.select("user_id", "cluster"))
+    return playlists(votes, log.select("user_id", "Title", "Artist").distinct(), classification.segment_candidates(spark, data_dir))

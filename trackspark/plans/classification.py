@@ -220,7 +220,7 @@ def predict_request_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_requests(spark, data_dir, read_table(spark, data_dir, "like_requests"))
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = segmentation.segmentation_for(spark, data_dir)
     return seg.prepared.cleaned.join(seg.labels, "row_id").select(
         "row_id", F.col(LABEL_COL).alias("cluster"), "Title", "Artist"
@@ -232,7 +232,7 @@ def recommend_by_liked_track(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "like_requests")
     clusters = predict_requests(spark, data_dir, raw)
     requests = segmentation.distinct_requests(raw).select("request_id", "Title", "Artist").join(clusters, "request_id")
-    return recommend.recommend_excluding_liked(requests, _candidates(spark, data_dir), 5, 42)
+    return recommend.recommend_excluding_liked(requests, segment_candidates(spark, data_dir), 5, 42)
 
 
 def artist_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def recommend_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested segment's profile and up to five random tracks from it, per request."""
     requests = segmentation.distinct_requests(read_table(spark, data_dir, "cluster_requests"))
     profiles = segment_profiles(spark, data_dir).withColumnRenamed(LABEL_COL, "cluster")
-    return recommend.recommend_from_cluster(requests, _candidates(spark, data_dir), profiles, 5, 43)
+    return recommend.recommend_from_cluster(requests, segment_candidates(spark, data_dir), profiles, 5, 43)
 
 
 def liked_track_matches(spark: SparkSession, data_dir: str) -> DataFrame:

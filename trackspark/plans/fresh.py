@@ -19,7 +19,7 @@ SEED = 44
 def save_track_lists(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Store the catalogue's track lists in ``folder``; streams go on with the same lists after a restart."""
     path = os.path.join(folder, "track_lists.parquet")
-    parquet_sink(track_lists(classification._candidates(spark, data_dir), SEED), path)
+    parquet_sink(track_lists(classification.segment_candidates(spark, data_dir), SEED), path)
     return spark.read.parquet(path)
 
 
