@@ -41,8 +41,8 @@ TOLERANCE = 4.0
 LEADERS = (1, 16, 0)
 #: Set sizes whose natural logarithms, times this, have the same whole part are of one class: about 4% wide.
 SIZE_CLASSES = 25
-#: Bytes of text that are sketched together.
-TEXT_BYTES = 2 << 20
+#: Bytes of text that are sketched together, and of compressed text that are unpacked together.
+TEXT_BYTES, PACKED_BYTES = 2 << 20, 1 << 19
 
 _WORD_BASE, _SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _BLANK = np.zeros(256, bool)
@@ -183,8 +183,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: tuple[int, int]) -
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(iter([whole]), "text_a", TEXT_BYTES):
-                texts = [batch.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b")]
+            for batch in slices(iter([whole]), "text_a", PACKED_BYTES):
+                texts = [_unpacked(batch.column(c)) for c in ("text_a", "text_b")]
                 (a, bounds_a), (b, bounds_b) = map(shingles, texts)
                 keep = []
                 for k in range(batch.num_rows):
@@ -198,12 +198,28 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: tuple[int, int]) -
     return pairs.mapInArrow(confirm, "a long, b long")
 
 
+def _packed_texts(docs: DataFrame) -> DataFrame:
+    """Texts of the documents, compressed because they are shuffled to their candidates: doc_id, text."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", TEXT_BYTES):
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            packed = [len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True) for text in texts]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "text"])
+
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(pack, "doc_id long, text binary")
+
+
+def _unpacked(column: pa.Array) -> list[bytes]:
+    return [pa.decompress(text[8:], int.from_bytes(text[:8], "little"), "zstd", asbytes=True) for text in column.to_pylist()]
+
+
 def _own_shingles(texts: DataFrame) -> DataFrame:
     """How many of a document's shingles no other row of ``texts`` has: doc_id, own (only documents with any)."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", TEXT_BYTES):
-            found, bounds = shingles(batch.column("text").cast(pa.binary()).to_pylist())
+        for batch in slices(batches, "text", PACKED_BYTES):
+            found, bounds = shingles(_unpacked(batch.column("text")))
             owner = np.repeat(batch.column("doc_id").to_numpy(), np.diff(bounds))
             yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(found.view(np.int64))], ["doc_id", "shingle"])
 
@@ -299,8 +315,7 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -
     in_bands = sets.select("doc_id", F.explode(_bands(band_count(similarity))).alias("bucket"))
     shared = in_bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(in_bands.join(stored(shared, "buckets"), "bucket"), "members")
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    texts = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = stored(_packed_texts(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
 
     # Before sizes are looked at, every member may be the smaller set of a pair.
     anyone = ["true AS inner", "0L AS size", "0L AS largest", "CAST(array() AS array<bigint>) AS earlier"]
