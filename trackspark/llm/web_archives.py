@@ -12,6 +12,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -28,6 +29,9 @@ ARC_FIELDS = {"URL": "url", "IP-address": "ip", "Archive-date": "date", "Content
 #: Settings of archive files: one gzip stream each, records end with two line breaks.
 ARCHIVE_FORMAT = {"lineSep": "\r\n\r\n", "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
+#: What ends an HTTP head.
+BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+
 _ARC_ROW = "url string, ip string, date string, mime string, http_head string, payload binary, payload_bytes long, payload_digest string, record_id string"
 _WARC_ROW = "record_id string, record_type string, target_uri string, date string, refers_to string, http_head string, payload binary, payload_bytes long, payload_digest string"
 
@@ -42,11 +46,11 @@ def _opened(content: bytes) -> io.BufferedIOBase:
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
-    """HTTP head and body of a block; blocks of other protocols have no head."""
-    if block.startswith(b"HTTP/"):
-        head, _, body = block.partition(b"\r\n\r\n")
-        return head, body
-    return b"", block
+    """HTTP head and body of a block; blocks of other protocols have no head. Old archives end head lines with a line feed alone."""
+    if not block.startswith(b"HTTP/"):
+        return b"", block
+    end = BLANK_LINE.search(block)
+    return (block[: end.start()], block[end.end() :]) if end else (block, b"")
 
 
 def arc_records(content: bytes) -> Iterator[tuple]:
@@ -74,7 +78,10 @@ def arc_records(content: bytes) -> Iterator[tuple]:
 
 
 def warc_records(content: bytes) -> Iterator[tuple]:
-    """Records of one WARC file; a response's payload must match its digest."""
+    """Records of one WARC file; a whole payload must match its SHA-1 digest, if it has one.
+
+    Records about the archive itself come along, without an address if they have none.
+    """
     file = _opened(content)
     while line := file.readline():
         if not line.strip():
@@ -86,11 +93,12 @@ def warc_records(content: bytes) -> Iterator[tuple]:
             name, _, value = line.decode().partition(":")
             fields[name.lower()] = value.strip()
         head, payload = _split_http(file.read(int(fields["content-length"])))
-        digest = fields["warc-payload-digest"].removeprefix("sha1:")
-        if fields["warc-type"] != "revisit" and payload_digest(payload) != digest:
+        own = payload_digest(payload)
+        kind, _, digest = fields.get("warc-payload-digest", f"sha1:{own}").partition(":")
+        if fields["warc-type"] != "revisit" and kind == "sha1" and digest != own:
             raise ValueError(f"record {fields['warc-record-id']} doesn't match its digest")
         refers = fields.get("warc-refers-to", "").strip("<>") or None
-        yield fields["warc-record-id"].strip("<>"), fields["warc-type"], fields["warc-target-uri"], fields["warc-date"], refers, head.decode("latin-1"), payload, len(payload), digest
+        yield fields["warc-record-id"].strip("<>"), fields["warc-type"], fields.get("warc-target-uri"), fields["warc-date"], refers, head.decode("latin-1"), payload, len(payload), digest
 
 
 def _read(spark: SparkSession, path: str, records: Callable[[bytes], Iterable[tuple]], schema: str, payloads: bool) -> DataFrame:
@@ -130,7 +138,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, order: Colum
 
     Of records with equal payloads, empty ones included, the one with the
     largest ``order`` (an expression over the records' columns) is written as a
-    response, the others as revisits that refer to it and keep only their HTTP
+    response, or a resource if it wasn't sent by HTTP, the others as revisits that refer to it and keep only their HTTP
     head. Identical records (same address, time, head and payload) are one.
     """
     seen = stored(read_arc(spark, arc_path, payloads=False).select("record_id", "payload_digest", F.struct(order, "record_id").alias("_order")), "arc-records")
@@ -146,7 +154,7 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, order: Colum
     lines = F.concat_ws(
         "\r\n",
         F.lit("WARC/1.1"),
-        F.concat(F.lit("WARC-Type: "), F.when(known, "revisit").otherwise("response")),
+        F.concat(F.lit("WARC-Type: "), F.when(known, "revisit").when(F.col("http_head") == "", "resource").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <"), "record_id", F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), "url"),
         F.concat(F.lit("WARC-Date: "), "date"),
@@ -170,7 +178,8 @@ def resolved_records(records: DataFrame, key: Column) -> DataFrame:
     rows = stored(records.select(key.alias("key"), "record_id", "record_type", "refers_to", "payload_bytes", "payload_digest"), "warc-records")
     revisits = rows.where("record_type = 'revisit'")
     responses = rows.where("record_type <> 'revisit'")
-    referred = responses.select(F.col("record_id").alias("refers_to"), F.col("key").alias("_key"), F.col("payload_bytes").alias("_bytes"))
+    # An archive may hold a record twice; its revisits still refer to one.
+    referred = responses.dropDuplicates(["record_id"]).select(F.col("record_id").alias("refers_to"), F.col("key").alias("_key"), F.col("payload_bytes").alias("_bytes"))
     return responses.select("key", "payload_bytes", "payload_digest", "record_type", F.lit(None).cast(rows.schema["key"].dataType).alias("refers_to")).unionByName(
         revisits.join(referred, "refers_to").select("key", F.col("_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("_key").alias("refers_to"))
     )
