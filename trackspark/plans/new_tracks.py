@@ -23,7 +23,7 @@ from trackspark.plans import segmentation
 from trackspark.plans.ingest import csv_export_rows
 from trackspark.schema import FEAT15, INDEX_COL, LABEL_COL, Z15
 from trackspark.session import work_dir
-from trackspark.sources.catalog import parquet_sink, read_catalog, read_table
+from trackspark.sources.catalog import drop_index_column, parquet_sink, read_catalog, read_table, select_existing
 
 
 def save_segmenter(spark: SparkSession, data_dir: str, folder: str) -> None:
@@ -127,7 +127,7 @@ def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks, by title and artist, that would be added, removed or changed if the raw exports replaced the catalogue."""
     catalog, new = read_catalog(spark, data_dir), csv_export_rows(spark, data_dir)
-    columns = [c for c in catalog.columns if c in new.columns and c != INDEX_COL]
+    columns = select_existing(new, drop_index_column(catalog).columns).columns
     folder = work_dir(spark, "versions")
     paths = [os.path.join(folder, name) for name in ("catalog", "exports")]
     for rows, path in zip((catalog, new), paths):
