@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trackspark.operators import classifiers, clustering, evaluation, extra_trees, pca
+from trackspark.operators import classifiers, clustering, evaluation, extra_trees, forests, pca
 from trackspark.operators.features import FeatureSchemaError, check_feature_schema, standardize
 
 
@@ -119,7 +119,7 @@ def test_extra_trees_from_all_or_some_rows(spark, tmp_path):
     feats = ["f0", "f1", "f2", "f3", "f4"]
     split = evaluation.stratified_split(df, "label", 0.2, 42)
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    # With fewer fit rows than training rows, the forest is fitted on a draw.
+    # With fewer rows in a task than there are, Spark makes the first splits.
     for fit_rows in (150, 100000):
         model = extra_trees.fit_extra_trees(train, feats, "label", n_trees=10, seed=7, fit_rows=fit_rows)
         pred = extra_trees.predict(model, test, ["row_id", "label"])
@@ -201,3 +201,44 @@ def test_adjusted_rand_index_by_hand(spark):
     # Every row alone in both labelings: no pairs anywhere, perfect agreement.
     assert ari([0, 1, 2], [2, 0, 1])["ari"] == 1.0
     assert ari([0, 0, 1, 1], [0, 1, 0, 1])["ari"] == pytest.approx(-0.5)
+
+
+def test_forests_use_every_row_when_a_task_holds_few(spark):
+    # 400 of 460 rows are of one class; the others are told apart by single features.
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(460, 4))
+    y = np.where(np.arange(460) < 400, 0, 1 + np.arange(460) % 2)
+    x[y == 1, 0] += 9
+    x[y == 2, 1] += 9
+    feats = ["a", "b", "c", "d"]
+    df = spark.createDataFrame([(i, int(c), *map(float, v)) for i, (c, v) in enumerate(zip(y, x))], "row_id long, label int, a double, b double, c double, d double")
+    for fit in (
+        lambda rows: extra_trees.fit_extra_trees(df, feats, n_trees=3, seed=2, fit_rows=rows),
+    ):
+        for task_rows in (40, 1000):
+            model = fit(task_rows)
+            trees = list(model.trees)
+            assert len(trees) == 3
+            for feature, _, left, right, counts in trees:
+                split = np.flatnonzero(feature >= 0)
+                assert np.allclose(counts[split], counts[left[split]] + counts[right[split]])
+                assert (np.count_nonzero(counts[feature < 0], axis=1) == 1).all()
+            drawn = np.array([t[4][0] for t in trees])
+            if "min_split" in model.params:  # extra trees see every row once
+                assert (drawn == [400, 30, 30]).all()
+            else:
+                assert drawn.sum(1).mean() == pytest.approx(460, rel=0.15)
+            assert forests.predict(model, df, ["label"]).where("label != prediction").count() <= 3
+
+
+def test_large_forests_stay_out_of_the_driver(spark, monkeypatch):
+    """Fitting, saving and loading never gather tree nodes; only scoring passes trees on, one by one."""
+    def refuse(*_):
+        raise AssertionError("trees were read on the driver")
+
+    df = _blobs(spark, 40, 3)
+    feats = ["f0", "f1", "f2", "f3", "f4"]
+    monkeypatch.setattr(forests.StoredTrees, "map", refuse)
+    for spec in classifiers.default_specs()[1:2]:
+        fitted = classifiers.fit_classifier(spec, df, feats)
+        assert isinstance(fitted.model.trees, forests.StoredTrees)
