@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trackspark.operators import classifiers, clustering, evaluation, extra_trees, forests, pca
+from trackspark.operators import classifiers, clustering, evaluation, extra_trees, forests, pca, random_forest
 from trackspark.operators.features import FeatureSchemaError, check_feature_schema, standardize
 
 
@@ -214,6 +214,7 @@ def test_forests_use_every_row_when_a_task_holds_few(spark):
     df = spark.createDataFrame([(i, int(c), *map(float, v)) for i, (c, v) in enumerate(zip(y, x))], "row_id long, label int, a double, b double, c double, d double")
     for fit in (
         lambda rows: extra_trees.fit_extra_trees(df, feats, n_trees=3, seed=2, fit_rows=rows),
+        lambda rows: random_forest.fit_random_forest(df, feats, n_trees=3, seed=2, task_rows=rows),
     ):
         for task_rows in (40, 1000):
             model = fit(task_rows)
@@ -231,6 +232,15 @@ def test_forests_use_every_row_when_a_task_holds_few(spark):
             assert forests.predict(model, df, ["label"]).where("label != prediction").count() <= 3
 
 
+def test_random_forest_splits_by_hand():
+    # Feature 1 separates the classes between 2 and 4; feature 0 is constant, so it can't.
+    x = np.array([[5.0, 1.0], [5.0, 2.0], [5.0, 4.0], [5.0, 7.0]])
+    y = np.array([0, 0, 1, 1])
+    feature, threshold, left, right, counts = random_forest.grow_tree(x, y, np.array([1.0, 2.0, 1.0, 0.0]), 2, np.random.default_rng(0), 1, 30)
+    assert feature.tolist() == [1, -1, -1] and threshold[0] == 3.0
+    assert (left[0], right[0]) == (1, 2) and counts.tolist() == [[3, 1], [3, 0], [0, 1]]
+
+
 def test_large_forests_stay_out_of_the_driver(spark, monkeypatch):
     """Fitting, saving and loading never gather tree nodes; only scoring passes trees on, one by one."""
     def refuse(*_):
@@ -239,6 +249,6 @@ def test_large_forests_stay_out_of_the_driver(spark, monkeypatch):
     df = _blobs(spark, 40, 3)
     feats = ["f0", "f1", "f2", "f3", "f4"]
     monkeypatch.setattr(forests.StoredTrees, "map", refuse)
-    for spec in classifiers.default_specs()[1:2]:
+    for spec in classifiers.default_specs()[:2]:
         fitted = classifiers.fit_classifier(spec, df, feats)
         assert isinstance(fitted.model.trees, forests.StoredTrees)
