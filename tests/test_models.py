@@ -242,7 +242,7 @@ def test_random_forest_splits_by_hand():
 
 
 def test_large_forests_stay_out_of_the_driver(spark, monkeypatch):
-    """Fitting, saving and loading never gather tree nodes; only scoring passes trees on, one by one."""
+    """Fitting, saving and loading never gather tree nodes; only scoring passes trees on, a few at a time."""
     def refuse(*_):
         raise AssertionError("trees were read on the driver")
 
@@ -252,3 +252,30 @@ def test_large_forests_stay_out_of_the_driver(spark, monkeypatch):
     for spec in classifiers.default_specs()[:2]:
         fitted = classifiers.fit_classifier(spec, df, feats)
         assert isinstance(fitted.model.trees, forests.StoredTrees)
+
+
+def test_small_trees_share_a_broadcast(spark, monkeypatch):
+    df = _blobs(spark, 40, 3)
+    feats = ["f0", "f1", "f2", "f3", "f4"]
+    model = extra_trees.fit_extra_trees(df, feats, n_trees=7, seed=2)
+    together = [tuple(r) for r in forests.predict(model, df, ["row_id"]).orderBy("row_id").collect()]
+    assert len(model.shared) == 1
+    # With less room than a tree takes, each tree travels alone, and the answers stay.
+    monkeypatch.setattr(forests, "SHARED_BYTES", 1)
+    model.shared.clear()
+    assert [tuple(r) for r in forests.predict(model, df, ["row_id"]).orderBy("row_id").collect()] == together
+    assert len(model.shared) == 7
+
+
+def test_logistic_steps_take_few_tasks_on_few_rows(spark):
+    df = _blobs(spark, 40, 3).repartition(32)
+    sc = spark.sparkContext
+    sc.setJobGroup("logistic steps", "")
+    try:
+        classifiers.fit_classifier(classifiers.default_specs()[2], df, ["f0", "f1", "f2", "f3", "f4"])
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup("logistic steps") for s in tracker.getJobInfo(j).stageIds}
+    sizes = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert len(sizes) > 20 and np.median(sizes) <= classifiers.LEAST_FIT_PARTITIONS
