@@ -1,5 +1,7 @@
 """Scaling, k-means, silhouette, PCA, splits, metrics and the extra trees forest."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -279,3 +281,38 @@ def test_logistic_steps_take_few_tasks_on_few_rows(spark):
     stages = {s for j in tracker.getJobIdsForGroup("logistic steps") for s in tracker.getJobInfo(j).stageIds}
     sizes = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
     assert len(sizes) > 20 and np.median(sizes) <= classifiers.LEAST_FIT_PARTITIONS
+
+
+def test_logistic_fit_needs_few_jobs_and_reaches_the_lowest_loss(spark):
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(600, 3)), rng.integers(0, 7, 600)
+    x[:, 0] += y
+    df = spark.createDataFrame([(*map(float, v), int(c)) for v, c in zip(x, y)], "a double, b double, c double, label int")
+    sc = spark.sparkContext
+    sc.setJobGroup("seven classes", "")
+    try:
+        model = classifiers.fit_classifier(classifiers.default_specs()[2], df, ["a", "b", "c"]).model
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert len(sc.statusTracker().getJobIdsForGroup("seven classes")) <= 60
+    # At the lowest loss, the gradient vanishes: penalty and errors are in balance for every class.
+    X = np.column_stack([x, np.ones(600)])
+    for c, w in zip(model.classes, model.weights):
+        errors = 1 / (1 + np.exp(-X @ w)) - (y == c)
+        assert np.allclose(X.T @ errors + [*w[:3], 0], 0, atol=1e-2)
+
+
+def test_logistic_models_saved_by_mllib_still_load(spark, tmp_path):
+    from pyspark.ml.classification import LogisticRegression, OneVsRest
+
+    from trackspark.operators.features import assemble
+    from trackspark.session import write_text
+
+    feats = ["f0", "f1", "f2", "f3", "f4"]
+    df = _blobs(spark, 20, 3)
+    old = OneVsRest(classifier=LogisticRegression(maxIter=20, regParam=0.01)).fit(assemble(df.withColumn("label", F.col("label").cast("double")), feats))
+    old.write().save(f"{tmp_path}/model")
+    write_text(spark, f"{tmp_path}/classifier.json", json.dumps({"name": "L", "kind": "logistic_ovr", "params": {}, "features": feats}))
+    new = classifiers.load_classifier(spark, str(tmp_path)).predict(df, ["row_id"])
+    expected = old.transform(assemble(df, feats)).select("row_id", F.col("prediction").cast("int"))
+    assert sorted(map(tuple, new.collect())) == sorted(map(tuple, expected.collect()))
