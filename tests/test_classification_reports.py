@@ -1,5 +1,8 @@
 """Confusion matrices and feature importances of the segment classifiers, on the smallest tables."""
 
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +59,17 @@ def test_segment_stability_on_small_tables(spark, small_dir):
     n = segmentation.segmentation_for(spark, small_dir).labels.count()
     assert (r["k"], r["seed_a"], r["seed_b"], r["n_rows"]) == (7, 42, 43, n)
     assert -1.0 <= r["ari"] <= 1.0
+
+
+def test_cross_validation_fits_one_model_at_a_time(spark, monkeypatch):
+    running = threading.Lock()
+
+    def score(data, name, fold):
+        assert running.acquire(blocking=False), "two fits at once"
+        time.sleep(0.05)
+        running.release()
+        return name, fold, 1, 1.0
+
+    monkeypatch.setattr(classification, "training_for", lambda *_: classification.Training(None, {}))
+    monkeypatch.setattr(classification, "_fold_score", score)
+    assert classification.cross_validation(spark, "").count() == 15
