@@ -38,6 +38,19 @@ def numbered(df: DataFrame) -> DataFrame:
     return stored(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose whole number in ``column`` is also in that column of ``ids``.
+
+    The set is stored as masks, each for 64 neighbouring numbers. For dense ids
+    that is a small part of a list's size, so Spark can broadcast it for much
+    larger tables, and then long rows aren't shuffled to find out which of them stay.
+    """
+    block = F.shiftright(column, 6)
+    bit = f"CAST(`{column}` & 63 AS int)"
+    masks = stored(ids.groupBy(block.alias("_block")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("_mask")), "id-masks")
+    return rows.join(masks, (block == F.col("_block")) & F.expr(f"shiftright(_mask, {bit}) & 1 = 1"), "left_semi")
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.llm.common import ROW, numbered, slices, stored, text_or_empty
+from trackspark.llm.common import ROW, numbered, slices, stored, text_or_empty, with_ids
 
 #: Blank characters that don't count when texts are compared: the blank and the codes 9 to 13.
 BLANKS = b" \t\n\v\f\r"
@@ -207,7 +207,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """One row of ``docs`` for each text, with all its columns, also where ids are null or repeated."""
     rows = numbered(docs)
     keep = copy_groups(rows, id_col, text_col, row_col=ROW).select(F.col("keep_row").alias(ROW))
-    return rows.join(stored(keep, "kept-copies"), ROW, "left_semi").drop(ROW)
+    return with_ids(rows, keep, ROW).drop(ROW)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
