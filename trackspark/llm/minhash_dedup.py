@@ -10,9 +10,10 @@ may be similar enough are confirmed on their complete sets of shingles.
 Only as many links are confirmed as the groups need: the members of a bucket are
 compared with one of them first, then with several, and at last all that are
 still in different groups with each other. After the first comparison, buckets
-are split by set size, and shingles that one document alone has rule out the
-partners that it can't be similar enough to. So texts that share a long passage
-but differ in the rest aren't compared pair by pair.
+are split by set size. Shingles that at most three documents have name the pairs
+that share them; for all other pairs they rule out partners that a document can't
+be similar enough to. So texts that share a long passage but differ in the rest
+aren't compared pair by pair, nor are edits of one text that lie far apart.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackspark.llm.common import ROW, components, numbered, slices, stored, text_or_empty
+from trackspark.llm.common import ROW, components, numbered, slices, stored, text_or_empty, with_ids
 
 #: Words in a shingle.
 SHINGLE_WORDS = 5
@@ -193,8 +194,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: tuple[int, int]) -
                     keep.append(out_of * common >= many * (len(one) + len(two) - common))
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
+    ids = pairs
     for end in "ab":
-        pairs = pairs.join(docs.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
+        side = with_ids(docs, ids.select(F.col(end).alias("doc_id")), "doc_id")
+        pairs = pairs.join(side.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
     return pairs.mapInArrow(confirm, "a long, b long")
 
 
@@ -214,8 +217,8 @@ def _unpacked(column: pa.Array) -> list[bytes]:
     return [pa.decompress(text[8:], int.from_bytes(text[:8], "little"), "zstd", asbytes=True) for text in column.to_pylist()]
 
 
-def _own_shingles(texts: DataFrame) -> DataFrame:
-    """How many of a document's shingles no other row of ``texts`` has: doc_id, own (only documents with any)."""
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """How many shingles just these rows of ``texts`` have, for up to three rows: holders (ascending ids), n."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", PACKED_BYTES):
@@ -224,8 +227,21 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(found.view(np.int64))], ["doc_id", "shingle"])
 
     found = texts.select("doc_id", "text").mapInArrow(spread, "doc_id long, shingle long")
-    once = found.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-    return once.groupBy("doc_id").agg(F.count("*").alias("own"))
+    # The exclusive or of three ids, the least and the largest gives the one between.
+    held = found.groupBy("shingle").agg(F.count("*").alias("rows"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bit_xor("doc_id").alias("all"))
+    holders = F.expr("CASE rows WHEN 1 THEN array(low) WHEN 2 THEN array(low, high) ELSE array(low, low ^ high ^ all, high) END")
+    return held.where("rows <= 3").groupBy(holders.alias("holders")).agg(F.count("*").alias("n"))
+
+
+def _sharing_rare(rare: DataFrame, sizes: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) from different groups that share rare shingles and may be similar enough."""
+    many, out_of = similarity
+    couples = F.expr("filter(array((holders[0], holders[1]), (holders[0], get(holders, 2)), (holders[1], get(holders, 2))), x -> x.col2 IS NOT NULL)")
+    pairs = rare.where("size(holders) > 1").select(F.explode(couples).alias("pair"), "n").groupBy(F.col("pair.col1").alias("a"), F.col("pair.col2").alias("b")).agg(F.sum("n").alias("n"))
+    for end in "ab":
+        pairs = pairs.join(sizes.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("part", "size", "shared")]), end)
+    common = F.least(F.col("n") + F.least("shared_a", "shared_b"), "size_a", "size_b")
+    return pairs.where("part_a <> part_b").where(out_of * common >= many * (F.col("size_a") + F.col("size_b") - common)).select("a", "b")
 
 
 def _bands(bands: int) -> Column:
@@ -238,21 +254,24 @@ def _size_class(size: Column) -> Column:
     return F.floor(F.log(size.cast("double")) * SIZE_CLASSES)
 
 
-def _by_size(placed: DataFrame, sets: DataFrame, texts: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+def _by_size(placed: DataFrame, sets: DataFrame, texts: DataFrame, similarity: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
     """Split open buckets by the size of the smaller set of a pair, and leave out members that can't have a link.
 
-    Shingles that only one document has are in no intersection, so they bound how
-    large a partner may be. A member is ``inner`` where its own size belongs: the
+    Pairs that share a rare shingle are returned too, as (a, b). In all other pairs
+    rare shingles are in no intersection, so they bound how large a partner in a
+    bucket may be. A member is ``inner`` where its own size belongs: the
     smaller set of every possible pair is inner in a bucket that holds the larger one too.
     ``earlier`` lists the member's buckets of the bands before this one.
     """
     many, out_of = similarity
     open_members = stored(placed.join(_open(placed).select("bucket"), "bucket").select("doc_id", "bucket", "part"), "open-members")
-    ids = stored(open_members.select("doc_id").distinct(), "open-documents")
-    own = _own_shingles(texts.join(ids, "doc_id", "left_semi"))
-    sizes = ids.join(sets.select("doc_id", F.col("n_shingles").alias("size"), _bands(band_count(similarity)).alias("bands")), "doc_id").join(own, "doc_id", "left")
-    shared = F.col("size") - F.coalesce("own", F.lit(0))
-    largest = F.floor(shared * (many + out_of) / many) - F.col("size")  # size of the largest set that may be similar enough
+    ids = stored(open_members.select("doc_id", "part").distinct(), "open-documents")
+    rare = stored(_rare_shingles(with_ids(texts, ids, "doc_id")), "rare-shingles")
+    own = rare.select(F.explode("holders").alias("doc_id"), "n").groupBy("doc_id").agg(F.sum("n").alias("own"))
+    sizes = ids.join(with_ids(sets, ids, "doc_id").select("doc_id", F.col("n_shingles").alias("size"), _bands(band_count(similarity)).alias("bands")), "doc_id").join(own, "doc_id", "left")
+    sizes = stored(sizes.withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0))), "shared-shingles")
+    pairs = stored(_sharing_rare(rare, sizes, similarity), "pairs")
+    largest = F.floor(F.col("shared") * (many + out_of) / many) - F.col("size")  # size of the largest set that may be similar enough
     sizes = sizes.withColumn("largest", largest).withColumn("smallest", F.greatest(F.lit(1), F.floor(F.col("size") * many / out_of)))
     sizes = sizes.where("largest >= smallest").select(
         "doc_id",
@@ -262,7 +281,7 @@ def _by_size(placed: DataFrame, sets: DataFrame, texts: DataFrame, similarity: t
         F.when(F.col("largest") >= F.col("size"), _size_class(F.col("size"))).alias("home"),
         F.explode(F.sequence(_size_class(F.col("smallest")), _size_class(F.least("size", "largest")))).alias("class"),
     )
-    return open_members.join(stored(sizes, "sizes"), "doc_id").select(
+    members = open_members.join(stored(sizes, "sizes"), "doc_id").select(
         "doc_id",
         F.xxhash64("bucket", "class").alias("bucket"),
         "part",
@@ -271,6 +290,7 @@ def _by_size(placed: DataFrame, sets: DataFrame, texts: DataFrame, similarity: t
         "largest",
         F.slice("bands", F.lit(1), F.array_position("bands", F.col("bucket")).cast("int") - 1).alias("earlier"),
     )
+    return stored(members, "members-by-size"), pairs
 
 
 def _open(placed: DataFrame, *more: Column) -> DataFrame:
@@ -282,11 +302,16 @@ def _apart(placed: DataFrame, leaders: int) -> DataFrame:
     """Pairs (a, b) of members of one bucket, one of them inner, that are in different groups so far.
 
     With ``leaders``, members are paired only with so many of the bucket's inner
-    members, drawn by hash; with 0, with all of them, each pair in the first band
-    that it shares.
+    members. Half of these have the fewest rare shingles: among edits of
+    one text they are the closest to it, and so to the others. The rest are drawn
+    by hash. With 0, members are paired with all of them, each pair in the first
+    band that it shares.
     """
     sides = ["doc_id", "part", "inner", "size", "largest", "earlier"]
-    drawn = [F.min(F.when(F.col("inner"), F.struct(F.xxhash64("doc_id", "bucket", F.lit(k)), *sides))) for k in range(leaders)]
+    central = leaders // 2
+    own = F.try_divide(-F.col("largest"), F.col("size"))  # grows with the share of rare shingles
+    drawn = [F.min(F.when(F.col("inner") & (F.pmod(F.xxhash64("doc_id"), F.lit(central)) == k), F.struct(own, F.xxhash64("doc_id"), *sides))) for k in range(central)]
+    drawn += [F.min(F.when(F.col("inner"), F.struct(F.lit(0.0), F.xxhash64("doc_id", "bucket", F.lit(k)), *sides))) for k in range(central, leaders)]
     buckets = stored(_open(placed, F.array(*drawn).alias("leaders")).select("bucket", "leaders"), "open-buckets")
     rest = placed.join(buckets.select("bucket"), "bucket")
     inner = buckets.select("bucket", F.explode("leaders").alias("l")).select("bucket", "l.*") if leaders else rest.where("inner")
@@ -311,19 +336,22 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -
     classes = stored(
         every.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "equal-sets"
     )
-    sets = stored(every.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "sets")
+    sets = stored(with_ids(every, classes.select(F.col("first_id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]), "sets")
     in_bands = sets.select("doc_id", F.explode(_bands(band_count(similarity))).alias("bucket"))
     shared = in_bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(in_bands.join(stored(shared, "buckets"), "bucket"), "members")
-    texts = stored(_packed_texts(docs).join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    candidates = with_ids(docs.select(F.col("doc_id").cast("long"), "text"), members, "doc_id")
+    texts = stored(_packed_texts(candidates).dropDuplicates(["doc_id"]), "candidate-texts")
 
     # Before sizes are looked at, every member may be the smaller set of a pair.
     anyone = ["true AS inner", "0L AS size", "0L AS largest", "CAST(array() AS array<bigint>) AS earlier"]
     placed, links, judged = members.selectExpr("doc_id", "bucket", "doc_id AS part", *anyone), None, None
     for turn, leaders in enumerate(LEADERS):
         if turn == 1:
-            placed = stored(_by_size(placed, sets, texts, similarity), "members-by-size")
+            placed, sharing = _by_size(placed, sets, texts, similarity)
         pairs = _apart(placed, leaders)
+        if turn == 1:
+            pairs = pairs.unionByName(sharing).distinct()
         near = stored(_similar(pairs if judged is None else pairs.join(judged, ["a", "b"], "left_anti"), sets, similarity), "near")
         found = stored(_confirmed(near, texts, similarity), "links")
         links, judged = (found, near) if links is None else (links.unionByName(found), judged.unionByName(near))
@@ -343,7 +371,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARI
     groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), similarity).select(F.col("doc_id").alias(ROW), "component_id")
     place = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long"), F.col(ROW))
     keep = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min_by(ROW, place).alias(ROW)).select(ROW)
-    return rows.join(stored(keep, "kept-documents"), ROW, "left_semi").drop(ROW)
+    return with_ids(rows, keep, ROW).drop(ROW)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
