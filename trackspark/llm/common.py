@@ -74,8 +74,9 @@ def components(links: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest id that links reach. Alternating large-star
     and small-star steps: every id hands its neighbours the smallest id it
-    knows, until nothing changes. Each step is written to the shared folder, so
-    no list of links or members is ever held by one task or by the driver.
+    knows, until each component is a star around its smallest id. Each step is
+    written to the shared folder, so no list of links or members is ever held
+    by one task or by the driver.
     """
     edges = stored(
         links.where("a <> b")
@@ -83,15 +84,14 @@ def components(links: DataFrame) -> DataFrame:
         .distinct(),
         "links",
     )
-    before = None
     while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "low").cast("decimal(38,0)"))).first()
-        if tuple(now) == before:
-            break
-        before = tuple(now)
         both = edges.unionByName(edges.select(F.col("low").alias("id"), F.col("id").alias("low")))
-        least = stored(both.groupBy("id").agg(F.least(F.min("low"), F.col("id")).alias("least")), "least")
-        large = both.where("low > id").join(least, "id").select(F.col("low").alias("id"), F.col("least").alias("low"))
+        nearest = both.groupBy("id").agg(F.min("low").alias("low"), F.count("*").alias("n"))
+        nodes = stored(nearest.select("id", F.least("low", "id").alias("least"), (F.col("low") < F.col("id")).alias("outer"), "n"), "nodes")
+        # In a star, an id with a smaller neighbour has no other one.
+        if not nodes.agg(F.bool_or(F.expr("outer and n > 1"))).first()[0]:
+            return nodes.select("id", F.col("least").alias("component_id"))
+        large = both.where("low > id").join(nodes.select("id", "least"), "id").select(F.col("low").alias("id"), F.col("least").alias("low"))
         large = stored(large.where("id <> low").distinct(), "large-star")
         least = stored(large.groupBy("id").agg(F.min("low").alias("least")), "least")
         small = large.join(least, "id").select(F.col("low").alias("id"), F.col("least").alias("low"))
@@ -99,6 +99,3 @@ def components(links: DataFrame) -> DataFrame:
             small.unionByName(least.select("id", F.col("least").alias("low"))).where("id <> low").distinct(),
             "small-star",
         )
-    return edges.select("id", F.col("low").alias("component_id")).unionByName(
-        edges.select(F.col("low").alias("id"), F.col("low").alias("component_id")).distinct()
-    )

@@ -96,8 +96,9 @@ def shingles(texts: list[bytes], words: int = SHINGLE_WORDS) -> tuple[np.ndarray
         sums[: len(hashes) - k] += np.where(left[: len(hashes) - k] > k, hashes[k:], np.uint64(0)) * powers[k]
     whole = (left >= words) | ((counts[owner] < words) & (left == counts[owner]))
     found, owner = _mix(sums[whole]), owner[whole]
-    order = np.lexsort((found, owner))
-    found, owner = found[order], owner[order]
+    edges = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
+    for begin, end in zip(edges, edges[1:]):
+        found[begin:end].sort()
     new = np.concatenate([[True], (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])])
     return found[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
@@ -345,8 +346,11 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -
 
     # Before sizes are looked at, every member may be the smaller set of a pair.
     anyone = ["true AS inner", "0L AS size", "0L AS largest", "CAST(array() AS array<bigint>) AS earlier"]
-    placed, links, judged = members.selectExpr("doc_id", "bucket", "doc_id AS part", *anyone), None, None
+    placed, groups, judged = members.selectExpr("doc_id", "bucket", "doc_id AS part", *anyone), None, None
     for turn, leaders in enumerate(LEADERS):
+        if turn:
+            placed = placed.join(groups, F.col("doc_id") == F.col("id"), "left").withColumn("part", F.coalesce("component_id", "doc_id"))
+            placed = stored(placed.drop("id", "component_id"), "placed")
         if turn == 1:
             placed, sharing = _by_size(placed, sets, texts, similarity)
         pairs = _apart(placed, leaders)
@@ -354,15 +358,16 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -
             pairs = pairs.unionByName(sharing).distinct()
         near = stored(_similar(pairs if judged is None else pairs.join(judged, ["a", "b"], "left_anti"), sets, similarity), "near")
         found = stored(_confirmed(near, texts, similarity), "links")
-        links, judged = (found, near) if links is None else (links.unionByName(found), judged.unionByName(near))
-        groups = stored(components(links), "components")
-        placed = placed.join(groups, F.col("doc_id") == F.col("id"), "left").withColumn("part", F.coalesce("component_id", "doc_id"))
-        placed = stored(placed.drop("id", "component_id"), "placed")
-
-    reached = classes.join(groups, F.col("first_id") == F.col("id"), "left").select("content", F.coalesce("component_id", "first_id").alias("component_id"))
-    found = every.where("n_shingles > 0").join(stored(reached, "classes"), "content").select("doc_id", "n_shingles", "component_id")
-    empty = every.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return found.unionByName(empty).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        judged = near if judged is None else judged.unionByName(near)
+        # Groups so far stand for the links that made them.
+        groups = components(found if groups is None else found.unionByName(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
+
+    # Documents without copies or links are alone, so only the others are looked up; empty ones get keys that no set has.
+    reached = classes.join(groups, F.col("first_id") == F.col("id"), "left").where("copies > 1 or component_id is not null")
+    reached = stored(reached.select("content", F.coalesce("component_id", "first_id").alias("component_id")), "classes")
+    content = F.when(F.col("n_shingles") > 0, F.col("content")).otherwise(F.unhex(F.hex("doc_id")))
+    found = every.withColumn("content", content).join(reached, "content", "left")
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
