@@ -128,12 +128,15 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     near = both.join(classes.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("near"))
     groups = components(links).withColumnRenamed("id", "_id")
-    summed = classes.join(near, "id", "left").join(groups, F.col("id") == F.col("_id"), "left").select(
+    # Vectors without copies or links are alone, so only the others are looked up; unusable ones get keys that no class has.
+    linked = classes.join(near, "id", "left").join(groups, F.col("id") == F.col("_id"), "left").where("copies > 1 or near is not null")
+    summed = linked.select(
         "kind", "vector", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )
-    found = known.join(stored(summed, "linked-classes"), ["kind", "vector"]).select("vec_id", "n_links", "component_id")
-    alone = rows.where("kind is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return found.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    every = rows.withColumn("kind", F.coalesce("kind", F.col("vec_id").cast("string")))
+    found = every.join(stored(summed, "linked-classes"), ["kind", "vector"], "left")
+    found = found.select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
